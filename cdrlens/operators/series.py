@@ -181,10 +181,15 @@ def period_report(split: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def feature_names(target: str) -> list[str]:
-    """Ordered feature names of a target's feature vector."""
+def feature_names(target: str, variant: str | None = None) -> list[str]:
+    """Ordered feature names of a target's feature vector.
+
+    ``variant`` 'full' takes all five features of the other measures, 'reduced'
+    only their 1 h lag and 3 h mean; by default failure rate uses the full set
+    and the other targets the reduced one.
+    """
     names = [f"{target}_{s}" for s in FEATURE_SUFFIXES]
-    full = target in FULL_TARGETS
+    full = target in FULL_TARGETS if variant is None else variant == "full"
     for other in C.MEASURES:
         if other == target:
             continue
@@ -192,12 +197,12 @@ def feature_names(target: str) -> list[str]:
     return names + list(CALENDAR_FEATURES)
 
 
-def feature_matrix(split: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def feature_matrix(split: DataFrame, keys: Sequence[str] = (), variant: str | None = None) -> DataFrame:
     """One row per feature row and target: ordered feature vector and label."""
     entries = [
         F.struct(
             F.lit(m).alias("target"),
-            F.array(*[F.col(n).cast("double") for n in feature_names(m)]).alias("features"),
+            F.array(*[F.col(n).cast("double") for n in feature_names(m, variant)]).alias("features"),
             F.col(f"{m}_target").cast("double").alias("label"),
         )
         for m in C.MEASURES

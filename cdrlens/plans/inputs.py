@@ -12,8 +12,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cdrlens.config import Params
-from cdrlens.operators import cleaning, kpis, series, subscribers
-from cdrlens.plans.workspace import prepare_session, pseudonym_key
+from cdrlens import config as C
+from cdrlens.operators import causes, cleaning, evaluation, forecasting, kpis, series, subscribers
+from cdrlens.plans.workspace import new_run_dir, prepare_session, pseudonym_key, shared_dir
 from cdrlens.sources.cdr import split_cdr_lines
 from cdrlens.sources.tables import TableSet
 
@@ -74,7 +75,11 @@ class Derived:
 
     @cached_property
     def split(self) -> DataFrame:
-        return series.split_periods(self.features, self.table("incidents"), self.params)
+        """Feature rows with their period, checkpointed: one small row per slot that
+        every model, metric and alert reuses, so its lineage back to the raw lines
+        is cut once in the shared checkpoint folder."""
+        shared_dir(self.spark)
+        return series.split_periods(self.features, self.table("incidents"), self.params).checkpoint()
 
     @cached_property
     def matrix(self) -> DataFrame:
@@ -87,3 +92,31 @@ class Derived:
     @cached_property
     def blocked(self) -> DataFrame:
         return subscribers.blocked_subscribers(self.clean, self.params)
+
+    @cached_property
+    def slot_causes(self) -> DataFrame:
+        return causes.slot_dominant_cause(self.clean)
+
+    def standin(self, period: str | None) -> DataFrame:
+        """Trailing-mean forecasts of ``period`` with their revenue deviation."""
+        return evaluation.forecast_deviation(evaluation.standin_forecasts(self.split, period))
+
+    def ranges(self, period: str) -> DataFrame:
+        return series.out_of_range(self.matrix, period)
+
+    @cached_property
+    def forests(self) -> dict:
+        return forecasting.fit_forests(self.matrix, self.params)
+
+    def forest_forecasts(self, period: str | None) -> DataFrame:
+        return evaluation.forecast_deviation(forecasting.forecast_with(self.forests, self.matrix, period))
+
+    def model_dir(self, name: str) -> str:
+        return new_run_dir(self.spark, name)
+
+    @cached_property
+    def by_class(self) -> DataFrame:
+        return series.slot_series(self.clean, keys=("service_class",))
+
+    def period_default(self) -> str:
+        return C.RETROSPECTIVE

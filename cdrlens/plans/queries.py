@@ -11,8 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdrlens import config as C
-from cdrlens.functions.expressions import parse_result_code
-from cdrlens.operators import causes, cleaning, kpis, series, subscribers
+from cdrlens.functions.expressions import parse_result_code, rround
+from cdrlens.operators import (
+    alerts,
+    anomalies,
+    causes,
+    cleaning,
+    evaluation,
+    explain,
+    forecasting,
+    kpis,
+    recommendations,
+    report,
+    series,
+    subscribers,
+)
+from cdrlens.plans import backtesting
 from cdrlens.plans.inputs import Derived
 
 
@@ -246,3 +260,209 @@ def out_of_range(spark: SparkSession, root: str, period: str = C.RETROSPECTIVE)
     """Range check of the incident period's features against calibration."""
     return series.out_of_range(Derived(spark, root).matrix, period)
 
+
+
+# ---------------------------------------------------------------- stand-in forecasts and alerts
+
+
+def forecast_deviation(spark: SparkSession, root: str, period: str = C.RETROSPECTIVE) -> DataFrame:
+    """Revenue deviation from the trailing-mean forecast for every slot of ``period``."""
+    return Derived(spark, root).standin(period).select(
+        "slot", "revenue_actual", "revenue_forecast", "revenue_residual", "revenue_deviation_pct"
+    )
+
+
+def revenue_alerts(spark: SparkSession, root: str, period: str = C.RETROSPECTIVE) -> DataFrame:
+    """Slots of ``period`` whose revenue deviation reaches the threshold, with impact and cause."""
+    d = Derived(spark, root)
+    return alerts.revenue_alerts(d.standin(period), d.impact, d.slot_causes, d.params)
+
+
+def dual_signal_alerts(spark: SparkSession, root: str, period: str = C.BLIND_TEST) -> DataFrame:
+    """Revenue and failure-rate alerts of the blind-test period."""
+    d = Derived(spark, root)
+    return alerts.dual_signal_alerts(d.standin(period), d.slot_causes, d.params)
+
+
+def regression_metrics(spark: SparkSession, root: str, period: str = C.BLIND_TEST) -> DataFrame:
+    """MAE, RMSE and R squared of the trailing-mean forecasts per target."""
+    return evaluation.regression_metrics(Derived(spark, root).standin(period))
+
+
+def drop_detection(spark: SparkSession, root: str, period: str = C.BLIND_TEST) -> DataFrame:
+    """Precision, recall and F1 of trailing-mean forecasts at flagging revenue drops."""
+    d = Derived(spark, root)
+    return evaluation.drop_detection(evaluation.drop_flags(d.standin(period), params=d.params))
+
+
+def _holdout_pcts(d: Derived) -> DataFrame:
+    hold = series.holdout_split(d.split).filter(F.col("split") == "validation").select("slot")
+    return evaluation.residual_pct(d.standin(C.CALIBRATION).join(hold, "slot", "left_semi"))
+
+
+def residual_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Spread of percentage revenue residuals on the calibration holdout."""
+    return evaluation.residual_distribution(_holdout_pcts(Derived(spark, root)))
+
+
+def residual_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate percentiles of absolute percentage residuals on the calibration holdout."""
+    return evaluation.residual_percentiles_approx(_holdout_pcts(Derived(spark, root)))
+
+
+def incident_summary(spark: SparkSession, root: str, period: str = C.RETROSPECTIVE) -> DataFrame:
+    """Headline figures of the incident period."""
+    d = Derived(spark, root)
+    return alerts.incident_summary(d.standin(period), d.ranges(period), d.summary, d.params)
+
+
+def incident_report(spark: SparkSession, root: str, period: str = C.RETROSPECTIVE) -> DataFrame:
+    """The incident report text over the trailing-mean forecasts."""
+    d = Derived(spark, root)
+    dev = d.standin(period)
+    rng = d.ranges(period)
+    summ = alerts.incident_summary(dev, rng, d.summary, d.params)
+    return report.incident_report(summ, report.alert_lines(dev, rng, d.params))
+
+
+# ---------------------------------------------------------------- models
+
+
+def forecast_forest(spark: SparkSession, root: str, period: str = C.RETROSPECTIVE) -> DataFrame:
+    """Forest forecasts of the three targets for the rows of ``period``."""
+    d = Derived(spark, root)
+    return forecasting.forecast_with(d.forests, d.matrix, period).select("slot", *forecasting.FORECAST_COLUMNS)
+
+
+def forecast_boosted(spark: SparkSession, root: str, period: str = C.RETROSPECTIVE) -> DataFrame:
+    """Boosted-tree forecasts of the three targets for the rows of ``period``."""
+    d = Derived(spark, root)
+    models = forecasting.fit_boosted(d.matrix, d.params)
+    return forecasting.forecast_with(models, d.matrix, period).select("slot", *forecasting.FORECAST_COLUMNS)
+
+
+def forecast_holt_winters(spark: SparkSession, root: str, period: str = C.BLIND_TEST) -> DataFrame:
+    """Holt-Winters one-step forecasts, fitted up to the cutoff, for the rows of ``period``."""
+    d = Derived(spark, root)
+    hw = forecasting.holt_winters_table(d.slot_series, d.split, d.params.cutoff, params=d.params)
+    return hw.filter(F.col("period") == period).select("slot", *forecasting.FORECAST_COLUMNS)
+
+
+def holt_winters_many_series(spark: SparkSession, root: str) -> DataFrame:
+    """Holt-Winters forecasts for every service-class series, each with its own best parameters."""
+    d = Derived(spark, root)
+    keys = ("service_class",)
+    split = series.split_periods(series.lag_features(d.by_class, keys), d.table("incidents"), d.params)
+    hw = forecasting.holt_winters_table(d.by_class, split, d.params.cutoff, keys=keys, params=d.params)
+    return hw.select("service_class", "slot", "period", *forecasting.FORECAST_COLUMNS)
+
+
+def forest_many_series(spark: SparkSession, root: str) -> DataFrame:
+    """Pooled forests per target over all service-class series, applied outside calibration."""
+    d = Derived(spark, root)
+    keys = ("service_class",)
+    split = series.split_periods(series.lag_features(d.by_class, keys), d.table("incidents"), d.params)
+    matrix = series.feature_matrix(split.checkpoint(), keys=keys)
+    models = forecasting.fit_forests(matrix, d.params)
+    long = forecasting.predict_long(models, matrix.filter(F.col("period") != C.CALIBRATION), None, keys)
+    return forecasting.wide_forecasts(long, keys).select(
+        "service_class", "slot", "period", *forecasting.FORECAST_COLUMNS
+    )
+
+
+def compare_feature_sets(spark: SparkSession, root: str, period: str = C.BLIND_TEST) -> DataFrame:
+    """Per target, forests on the full and reduced feature sets: feature count, MAE and RMSE."""
+    d = Derived(spark, root)
+    parts = []
+    for variant in ("full", "reduced"):
+        matrix = series.feature_matrix(d.split, variant=variant)
+        models = forecasting.fit_forests(matrix, d.params)
+        fc = forecasting.forecast_with(models, matrix, period)
+        m = evaluation.regression_metrics(fc).withColumn("variant", F.lit(variant))
+        n_feat = F.when(F.col("target") == C.MEASURES[0], F.lit(len(series.feature_names(C.MEASURES[0], variant))))
+        for t in C.MEASURES[1:]:
+            n_feat = n_feat.when(F.col("target") == t, F.lit(len(series.feature_names(t, variant))))
+        parts.append(m.withColumn("n_features", n_feat.cast("int")))
+    out = parts[0].unionByName(parts[1])
+    return out.select(
+        "target", "variant", "n_features", "n", rround(F.col("mae"), 4).alias("mae"), rround(F.col("rmse"), 4).alias("rmse")
+    )
+
+
+def compare_models(spark: SparkSession, root: str, period: str = C.BLIND_TEST) -> DataFrame:
+    """Per target, forest, boosted trees and Holt-Winters by MAE, RMSE and R squared.
+
+    The tree models forecast two slots ahead of their newest feature (their
+    lags start one hour back), Holt-Winters one slot ahead; all are scored on
+    the same target rows.
+    """
+    d = Derived(spark, root)
+    forest = forecasting.forecast_with(d.forests, d.matrix, period).withColumn("model", F.lit("random_forest"))
+    boosted = forecasting.forecast_with(forecasting.fit_boosted(d.matrix, d.params), d.matrix, period).withColumn(
+        "model", F.lit("boosted_trees")
+    )
+    hw = (
+        forecasting.holt_winters_table(d.slot_series, d.split, d.params.cutoff, params=d.params)
+        .filter(F.col("period") == period)
+        .withColumn("model", F.lit("holt_winters"))
+    )
+    allf = forest.unionByName(boosted, allowMissingColumns=True).unionByName(hw, allowMissingColumns=True)
+    m = evaluation.regression_metrics(allf, by=("model",))
+    return m.select(
+        "target",
+        "model",
+        "n",
+        rround(F.col("mae"), 4).alias("mae"),
+        rround(F.col("rmse"), 4).alias("rmse"),
+        rround(F.col("r2"), 4).alias("r2"),
+    )
+
+
+def backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue backtest of forest and Holt-Winters on five expanding folds."""
+    return backtesting.revenue_backtest(spark, Derived(spark, root))
+
+
+def backtest_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per model: mean and sample deviation of fold MAE, mean recall and precision."""
+    return backtesting.backtest_summary(backtest(spark, root))
+
+
+def shap_values(spark: SparkSession, root: str, period: str = C.CALIBRATION) -> DataFrame:
+    """Tree Shapley contributions of every feature to every forest forecast of ``period``."""
+    d = Derived(spark, root)
+    return explain.shap_values(spark, d.forests, d.matrix, period, d.model_dir("forests"))
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Mean absolute contribution per target and feature over calibration."""
+    return explain.feature_importance(shap_values(spark, root, C.CALIBRATION))
+
+
+def top_drivers(spark: SparkSession, root: str, period: str = C.RETROSPECTIVE) -> DataFrame:
+    """Per slot of ``period``: the features pushing the revenue forecast down and up the most."""
+    d = Derived(spark, root)
+    shap = explain.shap_values(spark, {"revenue": d.forests["revenue"]}, d.matrix, period, d.model_dir("forests"))
+    return explain.top_drivers(shap, d.matrix.filter(F.col("period") == period))
+
+
+# ---------------------------------------------------------------- offers: anomalies and recommendations
+
+
+def standardize_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Z-scores of the scored offers."""
+    return anomalies.standardize_offers(Derived(spark, root).index)
+
+
+def offer_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Isolation-forest anomaly flags of the scored offers."""
+    d = Derived(spark, root)
+    return anomalies.offer_anomalies(spark, anomalies.standardize_offers(d.index), d.params)
+
+
+def offer_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Priority and finding per scored offer (no offer flagged anomalous)."""
+    d = Derived(spark, root)
+    return recommendations.offer_recommendations(
+        d.index, causes.offer_dominant_cause(d.clean), d.table("cause_classes"), None, d.params
+    )
