@@ -143,9 +143,9 @@ def holt_winters_walk(
 ) -> tuple[np.ndarray, tuple[float, float, float], float]:
     """Additive trend and season smoothing with a grid search on one series.
 
-    The state starts from the first season (level = its mean, trend = change of
-    the mean between the first two seasons, season = deviations from the
-    level). Every (alpha, beta, gamma) of the grid runs at once as a vector;
+    The state starts from the first season (trend = change of the mean
+    between the first two seasons, level = the trend line at the season's
+    end, season = deviations from the trend line). Every (alpha, beta, gamma) of the grid runs at once as a vector;
     the one with the least one-step squared error over the training part wins.
     Returns one-step-ahead forecasts for every position (NaN before the first
     full season), walking through the test part by absorbing each actual
@@ -158,9 +158,13 @@ def holt_winters_walk(
     fc = np.full((k, n), np.nan)
     if n < 2 * season or n_train <= season:
         return np.full(n, np.nan), (np.nan, np.nan, np.nan), np.nan
-    level = np.full(k, y[:season].mean())
-    trend = np.full(k, (y[season : 2 * season].mean() - y[:season].mean()) / season)
-    seas = np.tile(y[:season] - y[:season].mean(), (k, 1))
+    first = y[:season].mean()
+    slope = (y[season : 2 * season].mean() - first) / season
+    # Level and trend at the end of the first season; seasonal terms are the
+    # first season's deviations from its own trend line.
+    level = np.full(k, first + slope * (season - 1) / 2)
+    trend = np.full(k, slope)
+    seas = np.tile(y[:season] - (first + (np.arange(season) - (season - 1) / 2) * slope), (k, 1))
     for t in range(season, n):
         s_idx = t % season
         f = level + trend + seas[:, s_idx]
