@@ -83,7 +83,7 @@ class Params:
     cutoff: dt.datetime = dt.datetime(2026, 7, 25, 23, 59, 59)
     forest_trees: int = 200
     forest_depth: int = 8
-    forest_bins: int = 64
+    forest_bins: int = 32
     seed: int = 42
     boosted_rounds: int = 200
     boosted_depth: int = 6

@@ -22,11 +22,22 @@ from cdrlens.sources.tables import TableSet
 class Derived:
     """Intermediate tables of the offer and forecast jobs over one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, key: str | None = None, params: Params = Params()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key: str | None = None,
+        params: Params = Params(),
+        reuse_clean: bool = False,
+    ):
+        """``reuse_clean`` checkpoints the clean records for queries that read them
+        along several branches (for example the slot series, the subscriber impact
+        and the slot causes of an alert), so the raw lines are deduplicated once."""
         self.spark = prepare_session(spark)
         self.tables = TableSet(spark, root)
         self.key = pseudonym_key(spark) if key is None else key
         self.params = params
+        self.reuse_clean = reuse_clean
 
     def table(self, name: str) -> DataFrame:
         return self.tables.table(name)
@@ -37,9 +48,13 @@ class Derived:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return cleaning.clean_records(
+        clean = cleaning.clean_records(
             self.fields, self.table("offer_catalogue"), self.table("error_codes"), self.key
         )
+        if self.reuse_clean:
+            shared_dir(self.spark)
+            clean = clean.checkpoint()
+        return clean
 
     @cached_property
     def daily(self) -> DataFrame:

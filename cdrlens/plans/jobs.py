@@ -141,7 +141,7 @@ def offer_recommendation_run(spark: SparkSession, root: str, params: Params = Pa
 
 def serve_offers(spark: SparkSession, root: str) -> DataFrame:
     """One serving row per offer: totals, trends, index, priority, finding and anomaly flag."""
-    d = Derived(spark, root)
+    d = Derived(spark, root, reuse_clean=True)
     rec = recommendations.offer_recommendations(
         d.index, causes.offer_dominant_cause(d.clean), d.table("cause_classes"), None, d.params
     )
@@ -201,7 +201,7 @@ def subscriber_impact_documents(impact: DataFrame, blocked: DataFrame, as_of: dt
 
 def subscriber_impact_run(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Publish the subscriber-impact documents, replacing the serving table."""
-    d = Derived(spark, root)
+    d = Derived(spark, root, reuse_clean=True)
     as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     docs = subscriber_impact_documents(d.impact, d.blocked, as_of)
     return serving.publish_snapshot(docs, table_path(spark, "serve_subscribers"))
@@ -227,7 +227,7 @@ def alert_documents(d: Derived, retro: DataFrame, blind: DataFrame) -> DataFrame
 
 def serve_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alert documents of both periods, merged into the alert table with the protected upsert."""
-    d = Derived(spark, root)
+    d = Derived(spark, root, reuse_clean=True)
     retro = alerts.revenue_alerts(d.standin(C.RETROSPECTIVE), d.impact, d.slot_causes, d.params)
     blind = alerts.dual_signal_alerts(d.standin(C.BLIND_TEST), d.slot_causes, d.params)
     docs = stage(alert_documents(d, retro, blind), new_run_dir(spark, "alert_batch"))
@@ -323,7 +323,7 @@ def forecast_alert_run(spark: SparkSession, root: str) -> DataFrame:
     range checks, explanations, revenue alerts and the report, published for
     serving. Returns the revenue alerts."""
     out = new_run_dir(spark, "forecast_alert")
-    d = Derived(spark, root)
+    d = Derived(spark, root, reuse_clean=True)
     stage(d.slot_series, f"{out}/slot_series")
     dev = stage(d.forest_forecasts(C.RETROSPECTIVE), f"{out}/forecasts")
     rng = stage(d.ranges(C.RETROSPECTIVE), f"{out}/out_of_range")
@@ -354,7 +354,7 @@ def blind_test_run(spark: SparkSession, root: str) -> DataFrame:
     """Blind-test job: forests refitted on calibration forecast the period after the
     cutoff, which is range-checked, explained and alerted on both signals."""
     out = new_run_dir(spark, "blind_test")
-    d = Derived(spark, root)
+    d = Derived(spark, root, reuse_clean=True)
     dev = stage(d.forest_forecasts(C.BLIND_TEST), f"{out}/forecasts")
     stage(d.ranges(C.BLIND_TEST), f"{out}/out_of_range")
     drivers = explain.top_drivers(

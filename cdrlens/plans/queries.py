@@ -147,7 +147,7 @@ def offer_index(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_totals(spark: SparkSession, root: str) -> DataFrame:
     """Whether daily, offer-by-day and slot totals agree."""
-    d = Derived(spark, root)
+    d = Derived(spark, root, reuse_clean=True)
     return kpis.reconcile_totals(d.daily, d.offer_daily, d.slot_series)
 
 
@@ -177,7 +177,7 @@ def blocked_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def impact_summary(spark: SparkSession, root: str) -> DataFrame:
     """Overall subscriber impact and the five most blocked subscribers."""
-    d = Derived(spark, root)
+    d = Derived(spark, root, reuse_clean=True)
     return subscribers.impact_summary(d.blocked, d.impact)
 
 
@@ -274,13 +274,13 @@ def forecast_deviation(spark: SparkSession, root: str, period: str = C.RETROSPEC
 
 def revenue_alerts(spark: SparkSession, root: str, period: str = C.RETROSPECTIVE) -> DataFrame:
     """Slots of ``period`` whose revenue deviation reaches the threshold, with impact and cause."""
-    d = Derived(spark, root)
+    d = Derived(spark, root, reuse_clean=True)
     return alerts.revenue_alerts(d.standin(period), d.impact, d.slot_causes, d.params)
 
 
 def dual_signal_alerts(spark: SparkSession, root: str, period: str = C.BLIND_TEST) -> DataFrame:
     """Revenue and failure-rate alerts of the blind-test period."""
-    d = Derived(spark, root)
+    d = Derived(spark, root, reuse_clean=True)
     return alerts.dual_signal_alerts(d.standin(period), d.slot_causes, d.params)
 
 
@@ -312,13 +312,13 @@ def residual_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def incident_summary(spark: SparkSession, root: str, period: str = C.RETROSPECTIVE) -> DataFrame:
     """Headline figures of the incident period."""
-    d = Derived(spark, root)
+    d = Derived(spark, root, reuse_clean=True)
     return alerts.incident_summary(d.standin(period), d.ranges(period), d.summary, d.params)
 
 
 def incident_report(spark: SparkSession, root: str, period: str = C.RETROSPECTIVE) -> DataFrame:
     """The incident report text over the trailing-mean forecasts."""
-    d = Derived(spark, root)
+    d = Derived(spark, root, reuse_clean=True)
     dev = d.standin(period)
     rng = d.ranges(period)
     summ = alerts.incident_summary(dev, rng, d.summary, d.params)
@@ -462,7 +462,7 @@ def offer_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 def offer_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Priority and finding per scored offer (no offer flagged anomalous)."""
-    d = Derived(spark, root)
+    d = Derived(spark, root, reuse_clean=True)
     return recommendations.offer_recommendations(
         d.index, causes.offer_dominant_cause(d.clean), d.table("cause_classes"), None, d.params
     )
