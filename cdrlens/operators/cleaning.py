@@ -147,34 +147,28 @@ def clean_records(
     return enrich(drop_repeated_lines(fields), catalogue, error_codes, key).select(*CLEAN_COLUMNS)
 
 
-def ingest_audit(fields: DataFrame, key: str) -> DataFrame:
+def ingest_audit(fields: DataFrame, key: str, clean: DataFrame | None = None) -> DataFrame:
     """One row of ingestion counts and the pseudonymisation collision check.
 
-    ``fields`` must carry ``source_file``. Distinct counts are exact; at very
-    large scale they cost one shuffle each on the subscriber text.
+    ``fields`` must carry ``source_file``. Removing copies never removes a
+    subscriber text, so both distinct-subscriber counts come from one pass over
+    the raw fields. Final rows are counted on ``clean`` when the written clean
+    table is given, else by deduplicating the fields.
     """
     raw = fields.agg(
         F.countDistinct("source_file").alias("n_files"),
         F.count(F.lit(1)).alias("n_raw_lines"),
+        F.countDistinct("subscriber").alias("n_subscribers_raw"),
+        F.countDistinct(hmac_sha256_hex(F.col("subscriber"), key)).alias("n_subscribers_hashed"),
     )
-    kept = drop_repeated_lines(fields)
-    hashed = kept.select(
-        F.col("subscriber").alias("raw_sub"),
-        hmac_sha256_hex(F.col("subscriber"), key).alias("hashed_sub"),
-    )
-    final = hashed.agg(
-        F.count(F.lit(1)).alias("n_final_rows"),
-        F.countDistinct("raw_sub").alias("n_subscribers_raw"),
-        F.countDistinct("hashed_sub").alias("n_subscribers_hashed"),
-    )
-    # Each side is a one-row aggregate; scalar subqueries combine them
-    # without a join.
-    n_raw = raw.select("n_raw_lines").scalar()
-    return final.select(
-        raw.select("n_files").scalar().alias("n_files"),
-        n_raw.alias("n_raw_lines"),
-        (n_raw - F.col("n_final_rows")).alias("n_duplicates"),
-        "n_final_rows",
+    kept = clean if clean is not None else drop_repeated_lines(fields)
+    # A one-row aggregate joins the other as a scalar subquery.
+    n_final = kept.select(F.count(F.lit(1))).scalar()
+    return raw.select(
+        "n_files",
+        "n_raw_lines",
+        (F.col("n_raw_lines") - n_final).alias("n_duplicates"),
+        n_final.alias("n_final_rows"),
         "n_subscribers_raw",
         "n_subscribers_hashed",
         (F.col("n_subscribers_raw") == F.col("n_subscribers_hashed")).alias("hashing_ok"),

@@ -62,7 +62,10 @@ def stage(df: DataFrame, path: str, partition_by: str | None = None) -> DataFram
 def write_clean_table(clean: DataFrame, path: str) -> DataFrame:
     """Write the clean fact table partitioned by date, replacing any earlier version,
     and read it back whole under its declared column order and types."""
-    clean.write.mode("overwrite").partitionBy("date").parquet(path)
+    # Rebalance on the date: adaptive execution sizes the write partitions,
+    # splitting a heavy day over several tasks and merging small ones, so each
+    # date folder gets a few well-sized files.
+    clean.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(path)
     back = clean.sparkSession.read.parquet(path)
     return serving.cast_to(back, CLEAN_TYPES)
 
@@ -70,8 +73,8 @@ def write_clean_table(clean: DataFrame, path: str) -> DataFrame:
 def ingest(spark: SparkSession, root: str, out_dir: str, key: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Raw lines to the clean table under ``out_dir``; returns (clean table, audit row)."""
     d = Derived(spark, root, key=key)
-    audit = stage(cleaning.ingest_audit(d.fields, d.key), f"{out_dir}/ingest_audit")
     clean = write_clean_table(d.clean, f"{out_dir}/clean_records")
+    audit = stage(cleaning.ingest_audit(d.fields, d.key, clean), f"{out_dir}/ingest_audit")
     return clean, audit
 
 
