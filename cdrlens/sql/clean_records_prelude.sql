@@ -138,4 +138,58 @@ impact AS (
     FROM (SELECT slot, subscriber, count(*) AS n FROM clean
           WHERE ts IS NOT NULL AND event_type = 'transaction_failed' GROUP BY ALL)
     GROUP BY slot
+),
+od AS (
+    SELECT date, offer AS offer_code, max(offer_name) AS offer_name, count(*) AS attempts,
+           count(*) FILTER (WHERE event_type = 'transaction_success') AS successes,
+           count(*) FILTER (WHERE event_type = 'transaction_failed') AS failures,
+           round_even(count(*) FILTER (WHERE event_type = 'transaction_success') * 1.0 / count(*) * 10000, 0) / 10000 AS success_rate,
+           round_even(coalesce(sum(price) FILTER (WHERE event_type = 'transaction_success'), 0) * 100, 0) / 100 AS revenue
+    FROM clean
+    WHERE date IS NOT NULL AND event_type IN ('transaction_success', 'transaction_failed')
+    GROUP BY date, offer
+),
+osum AS (
+    SELECT offer_code, max(offer_name) AS offer_name,
+           round_even(sum(revenue) * 100, 0) / 100 AS revenue_total,
+           sum(attempts) AS attempts_total, sum(successes) AS successes_total, sum(failures) AS failures_total,
+           count(DISTINCT date) AS days_present,
+           round_even(sum(successes) * 1.0 / sum(attempts) * 10000, 0) / 10000 AS success_rate,
+           sum(attempts) >= 1000 AND count(DISTINCT date) >= 10 AS reliable
+    FROM od WHERE offer_code <> '' GROUP BY offer_code
+),
+otr_rows AS (
+    SELECT *, row_number() OVER (PARTITION BY offer_code ORDER BY date) AS rn,
+           count(*) OVER (PARTITION BY offer_code) AS n
+    FROM od d
+    WHERE offer_code <> '' AND NOT EXISTS (
+        SELECT 1 FROM incident_ranges i WHERE d.date BETWEEN CAST(i.start_ts AS DATE) AND CAST(i.end_ts AS DATE))
+),
+otr_ends AS (
+    SELECT offer_code, count(*) AS days_present, sum(attempts) AS volume_total,
+           avg(revenue) FILTER (WHERE rn <= CASE WHEN n >= 10 THEN 5 ELSE n // 2 END) AS rs,
+           avg(revenue) FILTER (WHERE rn > CASE WHEN n >= 10 THEN n - 5 ELSE n // 2 END) AS re
+    FROM otr_rows GROUP BY offer_code
+),
+otrend AS (
+    SELECT offer_code, days_present >= 10 AND volume_total >= 1000 AS reliable,
+           round_even((CASE WHEN days_present <= 1 THEN NULL WHEN rs = 0 THEN 0.0 ELSE (re - rs) / rs END) * 100 * 10, 0) / 10
+               AS revenue_change_pct,
+           CASE WHEN NOT (days_present >= 10 AND volume_total >= 1000) THEN 'non_evaluable'
+                WHEN (re - rs) / nullif(rs, 0) > 0.10 THEN 'hausse'
+                WHEN (re - rs) / nullif(rs, 0) < -0.10 THEN 'baisse' ELSE 'stable' END AS revenue_trend
+    FROM otr_ends
+),
+oidx_base AS (
+    SELECT s.*, t.revenue_change_pct, t.reliable AS reliable_trend
+    FROM osum s JOIN otrend t USING (offer_code)
+    WHERE s.reliable AND t.reliable
+),
+oidx AS (
+    SELECT *,
+           (rank() OVER (ORDER BY revenue_total) + (count(*) OVER (PARTITION BY revenue_total) - 1) / 2.0) / count(*) OVER () AS rank_revenue,
+           (rank() OVER (ORDER BY success_rate) + (count(*) OVER (PARTITION BY success_rate) - 1) / 2.0) / count(*) OVER () AS rank_success,
+           (rank() OVER (ORDER BY attempts_total) + (count(*) OVER (PARTITION BY attempts_total) - 1) / 2.0) / count(*) OVER () AS rank_volume,
+           (rank() OVER (ORDER BY revenue_change_pct) + (count(*) OVER (PARTITION BY revenue_change_pct) - 1) / 2.0) / count(*) OVER () AS rank_trend
+    FROM oidx_base
 )
