@@ -32,6 +32,7 @@ from cdrlens.operators import (
 )
 from cdrlens.plans.inputs import Derived
 from cdrlens.plans.workspace import new_run_dir, table_path
+from cdrlens.sources.results import read_csv, write_csv
 
 CLEAN_TYPES = {
     "ts": "timestamp",
@@ -105,8 +106,8 @@ def csv_result_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write the daily KPIs as CSV with a header and read them back under their schema."""
     daily = Derived(spark, root).daily
     path = new_run_dir(spark, "daily_kpis_csv")
-    daily.write.option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
-    return spark.read.option("header", True).option("dateFormat", "yyyy-MM-dd").schema(daily.schema).csv(path)
+    write_csv(daily, path)
+    return read_csv(spark, path, daily.schema)
 
 
 # ---------------------------------------------------------------- offers
