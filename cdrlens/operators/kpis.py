@@ -346,11 +346,23 @@ def daily_reach(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate (HyperLogLog++) and exact distinct subscribers per day and offer,
     plus one row per day over all offers (``offer_code`` null).
 
-    ``rollup`` computes both levels in one pass over the records.
+    Repeated (day, offer, subscriber) triples are collapsed first, map-side, so
+    a subscriber or offer with a third of all records sends one row per task;
+    both levels are then counted from those triples.
     """
-    agg = clean.rollup("date", F.col("offer").alias("offer_code")).agg(
+    triples = clean.select("date", F.col("offer").alias("offer_code"), "subscriber").distinct()
+    per_offer = triples.groupBy("date", "offer_code").agg(
         F.approx_count_distinct("subscriber", rsd).alias("subscribers_approx"),
-        F.countDistinct("subscriber").alias("subscribers_exact"),
-        F.grouping("date").alias("_gd"),
+        F.count(F.lit(1)).alias("subscribers_exact"),
     )
-    return agg.filter(F.col("_gd") == 0).select("date", "offer_code", "subscribers_approx", "subscribers_exact")
+    per_day = (
+        triples.select("date", "subscriber")
+        .distinct()
+        .groupBy("date")
+        .agg(
+            F.approx_count_distinct("subscriber", rsd).alias("subscribers_approx"),
+            F.count(F.lit(1)).alias("subscribers_exact"),
+        )
+        .select("date", F.lit(None).cast("string").alias("offer_code"), "subscribers_approx", "subscribers_exact")
+    )
+    return per_offer.unionByName(per_day)
