@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
@@ -105,18 +106,19 @@ def tree_shap(trees: Sequence[TreePaths], x: np.ndarray, n_features: int) -> np.
             zj, oj = z[..., j : j + 1], one[..., j : j + 1]
             poly[..., 1:] = poly[..., 1:] * zj + poly[..., :-1] * oj
             poly[..., 0] = poly[..., 0] * zj[..., 0]
-        # Quotients for every player i at once: [R, L, D(i), D(k)].
+        # Divide each player's factor out of the product and take the weighted
+        # sum of the quotient's coefficients, for all players at once: [R, L, D].
+        # o_i = 0: the quotient is poly / z_i, so its weighted sum is s0 / z_i.
+        s0 = np.einsum("rlk,lk->rl", poly[..., :depth], t.weights)
         with np.errstate(divide="ignore", invalid="ignore"):
-            q0 = poly[:, :, None, :depth] / z[..., None]  # o_i = 0: divide by z_i
-        q0 = np.nan_to_num(q0, nan=0.0, posinf=0.0, neginf=0.0)
-        q1 = np.empty((rows, n_leaves, depth, depth))  # o_i = 1: divide by (s + z_i)
-        carry = np.broadcast_to(poly[..., depth, None], (rows, n_leaves, depth))
-        q1[..., depth - 1] = carry
+            w0 = np.nan_to_num(s0[..., None] / z, nan=0.0, posinf=0.0, neginf=0.0)
+        # o_i = 1: synthetic division by (s + z_i), top degree down, summing as it goes.
+        carry = np.repeat(poly[..., depth, None], depth, axis=-1)
+        w1 = t.weights[None, :, depth - 1, None] * carry
         for k in range(depth - 1, 0, -1):
             carry = poly[..., k, None] - z * carry
-            q1[..., k - 1] = carry
-        q = np.where(one[..., None] > 0, q1, q0)
-        w = np.einsum("rlik,lk->rli", q, t.weights)
+            w1 += t.weights[None, :, k - 1, None] * carry
+        w = np.where(one > 0, w1, w0)
         contrib = np.where(t.real[None], (one - z) * w * t.value[None, :, None], 0.0)
         onehot = np.zeros((n_leaves * depth, n_features))
         onehot[np.arange(n_leaves * depth), t.feature.reshape(-1)] = t.real.reshape(-1)
@@ -171,10 +173,15 @@ def shap_values(
 ) -> DataFrame:
     """Per slot, target and feature: contribution, base value and the unrounded forecast."""
     ship_package()
-    explained = {}
-    for target, model in models.items():
+    def load(item):
+        target, model = item
         trees, base = forest_paths(spark, model, f"{model_dir}/{target}")
-        explained[target] = (trees, base, feature_names(target))
+        # Broadcast plain arrays: broadcast values are unpickled by reference,
+        # and the workers need not have this package installed.
+        return target, ([asdict(t) for t in trees], base, feature_names(target))
+
+    with ThreadPoolExecutor(max_workers=max(1, len(models))) as pool:
+        explained = dict(pool.map(load, models.items()))
     shared = spark.sparkContext.broadcast(explained)
     rows = matrix.filter((F.col("period") == period) & F.col("target").isin(*models.keys())).select(
         "slot", "target", "features"
@@ -184,7 +191,7 @@ def shap_values(
     rows = rows.repartition(spark.sparkContext.defaultParallelism, "slot", "target")
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        forest = shared.value
+        forest = {k: ([TreePaths(**t) for t in trees], base, names) for k, (trees, base, names) in shared.value.items()}
         for pdf in batches:
             for target, part in pdf.groupby("target", sort=False):
                 trees, base, names = forest[target]
