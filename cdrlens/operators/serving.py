@@ -177,10 +177,6 @@ def write_documents(docs: DataFrame, path: str) -> None:
     docs.select("document").write.mode("overwrite").text(path)
 
 
-def serving_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    return cast_to(df, types)
-
-
 OFFER_DAILY_TYPES = {
     "date": "date",
     "offer_code": "string",

@@ -27,10 +27,12 @@ from cdrlens.operators import (
     kpis,
     recommendations,
     report,
+    series,
     serving,
     subscribers,
 )
 from cdrlens.plans.inputs import Derived
+from cdrlens.plans.reporting import log_summary
 from cdrlens.plans.workspace import new_run_dir, table_path
 from cdrlens.sources.results import read_csv, write_csv
 
@@ -127,6 +129,7 @@ def _offer_stages(spark: SparkSession, root: str, out: str, params: Params) -> d
 def offer_scoring_run(spark: SparkSession, root: str, params: Params = Params()) -> DataFrame:
     """Raw lines to the offer performance index, each stage written; returns the index."""
     s = _offer_stages(spark, root, new_run_dir(spark, "offer_scoring"), params)
+    log_summary("offers left out of the index", s["left_out"])
     return s["index"]
 
 
@@ -306,11 +309,6 @@ def serve_report(spark: SparkSession, root: str, as_of: dt.datetime | None = Non
     return serving.publish_snapshot(doc, table_path(spark, "serve_report"))
 
 
-def forest_incident_report(spark: SparkSession, root: str) -> DataFrame:
-    """The incident report rendered from forest forecasts."""
-    return _forest_report(spark, Derived(spark, root), C.RETROSPECTIVE)[2]
-
-
 def incident_report_run(spark: SparkSession, root: str) -> DataFrame:
     """Raw lines to the incident report: forecasts, range checks, explanations,
     alerts and summary rendered as one text; every stage is written."""
@@ -329,6 +327,7 @@ def forecast_alert_run(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "forecast_alert")
     d = Derived(spark, root, reuse_clean=True)
     stage(d.slot_series, f"{out}/slot_series")
+    log_summary("periods", stage(series.period_report(d.split), f"{out}/periods"))
     dev = stage(d.forest_forecasts(C.RETROSPECTIVE), f"{out}/forecasts")
     rng = stage(d.ranges(C.RETROSPECTIVE), f"{out}/out_of_range")
     shap = stage(
@@ -367,7 +366,7 @@ def blind_test_run(spark: SparkSession, root: str) -> DataFrame:
     )
     stage(drivers, f"{out}/top_drivers")
     dual = stage(alerts.dual_signal_alerts(dev, d.slot_causes, d.params), f"{out}/dual_signal_alerts")
-    stage(alerts.alert_type_counts(dual), f"{out}/alert_counts")
+    log_summary("alerts per type", stage(alerts.alert_type_counts(dual), f"{out}/alert_counts"))
     return dual
 
 

@@ -28,6 +28,7 @@ from cdrlens.operators import (
 )
 from cdrlens.plans import backtesting
 from cdrlens.plans.inputs import Derived
+from cdrlens.plans.reporting import log_summary
 
 
 # ---------------------------------------------------------------- ingestion
@@ -237,8 +238,11 @@ def lag_features_by_class(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_periods(spark: SparkSession, root: str) -> DataFrame:
-    """Calibration, retrospective-validation or blind-test label of each feature row."""
-    return Derived(spark, root).split.select("slot", "period")
+    """Calibration, retrospective-validation or blind-test label of each feature row;
+    logs the rows and time span of each period."""
+    d = Derived(spark, root)
+    log_summary("periods", series.period_report(d.split))
+    return d.split.select("slot", "period")
 
 
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -281,7 +285,9 @@ def revenue_alerts(spark: SparkSession, root: str, period: str = C.RETROSPECTIVE
 def dual_signal_alerts(spark: SparkSession, root: str, period: str = C.BLIND_TEST) -> DataFrame:
     """Revenue and failure-rate alerts of the blind-test period."""
     d = Derived(spark, root, reuse_clean=True)
-    return alerts.dual_signal_alerts(d.standin(period), d.slot_causes, d.params)
+    out = alerts.dual_signal_alerts(d.standin(period), d.slot_causes, d.params)
+    log_summary("alerts per type", alerts.alert_type_counts(out))
+    return out
 
 
 def regression_metrics(spark: SparkSession, root: str, period: str = C.BLIND_TEST) -> DataFrame:
