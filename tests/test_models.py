@@ -120,3 +120,52 @@ def test_forest_forecasts_stay_in_label_range_and_ignore_other_periods(spark):
     changed = matrix.withColumn("label", F.when(F.col("period") == "test_aveugle", F.lit(1e6)).otherwise(F.col("label")))
     fc2 = forecasting.forecast_with(forecasting.fit_forests(changed, p, targets=("revenue",)), changed, "test_aveugle").toPandas()
     np.testing.assert_allclose(fc.sort_values("slot").revenue_forecast.to_numpy(), fc2.sort_values("slot").revenue_forecast.to_numpy())
+
+
+def test_boosted_trees_beat_the_mean_and_ignore_other_periods(spark):
+    rng = np.random.default_rng(11)
+    base = dt.datetime(2026, 7, 1)
+    rows = []
+    for i in range(240):
+        f = list(map(float, rng.normal(size=12)))
+        period = "calibration" if i < 200 else "test_aveugle"
+        rows.append((base + dt.timedelta(minutes=30 * i), "revenue", period, f, float(10 + 5 * f[0] - 3 * f[1])))
+    matrix = spark.createDataFrame(rows, "slot timestamp, target string, period string, features array<double>, label double")
+    p = Params(boosted_rounds=15)
+    models = forecasting.fit_boosted(matrix, p, targets=("revenue",))
+    cal = forecasting.forecast_with(models, matrix, "calibration").toPandas()
+    labels = np.array([r[4] for r in rows[:200]])
+    assert np.mean(np.abs(cal.revenue_actual - cal.revenue_forecast)) < np.mean(np.abs(labels - labels.mean()))
+    changed = matrix.withColumn("label", F.when(F.col("period") == "test_aveugle", F.lit(-1e6)).otherwise(F.col("label")))
+    a = forecasting.forecast_with(models, matrix, "test_aveugle").toPandas().sort_values("slot")
+    b = forecasting.forecast_with(forecasting.fit_boosted(changed, p, targets=("revenue",)), changed, "test_aveugle")
+    np.testing.assert_allclose(a.revenue_forecast.to_numpy(), b.toPandas().sort_values("slot").revenue_forecast.to_numpy())
+
+
+def _scalar_holt_winters(y, n_train, season, a, b, c):
+    """One parameter set, step by step, with the same start as the vectorised walk."""
+    first = y[:season].mean()
+    slope = (y[season : 2 * season].mean() - first) / season
+    level, trend = first + slope * (season - 1) / 2, slope
+    seas = list(y[:season] - (first + (np.arange(season) - (season - 1) / 2) * slope))
+    sse = 0.0
+    for t in range(season, len(y)):
+        f = level + trend + seas[t % season]
+        if t < n_train:
+            sse += (f - y[t]) ** 2
+        prev = level
+        level = a * (y[t] - seas[t % season]) + (1 - a) * (level + trend)
+        trend = b * (level - prev) + (1 - b) * trend
+        seas[t % season] = c * (y[t] - level) + (1 - c) * seas[t % season]
+    return sse
+
+
+def test_holt_winters_takes_the_least_squared_error_parameters():
+    rng = np.random.default_rng(4)
+    season, grid = 12, (0.2, 0.5, 0.8)
+    t = np.arange(season * 8)
+    y = 50 + 0.3 * t + 8 * np.sin(2 * np.pi * t / season) + rng.normal(scale=2.0, size=len(t))
+    _, chosen, sse = forecasting.holt_winters_walk(y, season * 6, season, grid)
+    errors = {(a, b, c): _scalar_holt_winters(y, season * 6, season, a, b, c) for a in grid for b in grid for c in grid}
+    best = min(errors, key=errors.get)
+    assert chosen == best and abs(sse - errors[best]) < 1e-6 * max(1.0, errors[best])
