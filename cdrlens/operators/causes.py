@@ -7,6 +7,8 @@ per (group, cause), then ``min_by`` over those counts ordered by
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,20 +26,22 @@ def _top_count(count: Column, cause: Column) -> Column:
     return F.min_by(count, F.when(count > 0, F.struct(-count, cause)))
 
 
-def slot_dominant_cause(clean: DataFrame) -> DataFrame:
-    """Per active slot: failures in it, the most frequent failure description and its share."""
+def slot_dominant_cause(clean: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per active slot (and series key): failures in it, the most frequent failure
+    description and its share."""
     failed = (F.col("event_type") == C.FAILURE).cast("long")
     per_cause = (
         clean.filter(F.col("ts").isNotNull())
-        .groupBy(floor_slot(F.col("ts")).alias("slot"), F.col("error_description").alias("cause"))
+        .groupBy(*keys, floor_slot(F.col("ts")).alias("slot"), F.col("error_description").alias("cause"))
         .agg(F.sum(failed).alias("n"))
     )
-    per_slot = per_cause.groupBy("slot").agg(
+    per_slot = per_cause.groupBy(*keys, "slot").agg(
         F.sum("n").alias("failures_in_slot"),
         _top_cause(F.col("n"), F.col("cause")).alias("_cause"),
         _top_count(F.col("n"), F.col("cause")).alias("_n"),
     )
     return per_slot.select(
+        *keys,
         "slot",
         "failures_in_slot",
         F.coalesce(F.col("_cause"), F.lit(C.NO_FAILURE_LABEL)).alias("dominant_cause"),

@@ -8,6 +8,8 @@ one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,14 +18,14 @@ from cdrlens.config import Params
 from cdrlens.functions.expressions import day_of, floor_slot, rround
 
 
-def slot_impact(clean: DataFrame, params: Params = Params()) -> DataFrame:
-    """Per slot with failures: distinct subscribers hit and those who failed again."""
+def slot_impact(clean: DataFrame, params: Params = Params(), keys: Sequence[str] = ()) -> DataFrame:
+    """Per slot (and series key) with failures: distinct subscribers hit and those who failed again."""
     per_sub = (
         clean.filter((F.col("event_type") == C.FAILURE) & F.col("ts").isNotNull())
-        .groupBy(floor_slot(F.col("ts")).alias("slot"), "subscriber")
+        .groupBy(*keys, floor_slot(F.col("ts")).alias("slot"), "subscriber")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return per_sub.groupBy("slot").agg(
+    return per_sub.groupBy(*keys, "slot").agg(
         F.count(F.lit(1)).alias("impacted_subscribers"),
         F.count_if(F.col("n") >= params.retry_failures).cast("long").alias("retrying_subscribers"),
     )

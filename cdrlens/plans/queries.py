@@ -282,6 +282,18 @@ def revenue_alerts(spark: SparkSession, root: str, period: str = C.RETROSPECTIVE
     return alerts.revenue_alerts(d.standin(period), d.impact, d.slot_causes, d.params)
 
 
+def revenue_alerts_by_class(spark: SparkSession, root: str, period: str = C.RETROSPECTIVE) -> DataFrame:
+    """Revenue alerts of ``period`` for every service-class series at once: each class has
+    its own series, trailing-mean forecast, subscriber impact and dominant cause."""
+    d = Derived(spark, root, reuse_clean=True)
+    keys = ("service_class",)
+    split = series.split_periods(series.lag_features(d.by_class, keys), d.table("incidents"), d.params)
+    deviation = evaluation.forecast_deviation(evaluation.standin_forecasts(split, period, keys))
+    impact = subscribers.slot_impact(d.clean, d.params, keys)
+    slot_causes = causes.slot_dominant_cause(d.clean, keys)
+    return alerts.revenue_alerts(deviation, impact, slot_causes, d.params, keys)
+
+
 def dual_signal_alerts(spark: SparkSession, root: str, period: str = C.BLIND_TEST) -> DataFrame:
     """Revenue and failure-rate alerts of the blind-test period."""
     d = Derived(spark, root, reuse_clean=True)

@@ -130,3 +130,25 @@ def test_serving_tables_keep_every_row(spark, data_dir):
     assert kinds["clients_bloques_par_jour"] == by_day
     total = docs[docs.doc_type == "synthese_globale_bloques"].iloc[0]
     assert total.datetime == pd.Timestamp(2026, 8, 1)
+
+
+def test_alerts_by_class_equal_single_series_per_class(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from cdrlens.operators import alerts, causes, evaluation, series as S
+
+    root = f"{data_dir}/sf0.01"
+    by_class = queries.revenue_alerts_by_class(spark, root).toPandas()
+    d = Derived(spark, root)
+    compared = 0
+    for cls in ("10", "99"):
+        clean = d.clean.filter(F.col("service_class") == cls)
+        split = S.split_periods(S.lag_features(S.slot_series(clean)), d.table("incidents"), d.params)
+        dev = evaluation.forecast_deviation(evaluation.standin_forecasts(split, C.RETROSPECTIVE))
+        alone = alerts.revenue_alerts(dev, subscribers.slot_impact(clean), causes.slot_dominant_cause(clean)).toPandas()
+        mine = by_class[by_class.service_class == cls].drop(columns="service_class")
+        compared += len(mine)
+        pd.testing.assert_frame_equal(
+            mine.sort_values("slot").reset_index(drop=True), alone.sort_values("slot").reset_index(drop=True), check_dtype=False
+        )
+    assert compared > 0
