@@ -45,6 +45,9 @@ def forest_estimator(params: Params = Params()) -> RandomForestRegressor:
         maxDepth=params.forest_depth,
         maxBins=params.forest_bins,
         seed=params.seed,
+        # Keep each row's node id between passes instead of shipping the
+        # growing forest to the tasks on every pass.
+        cacheNodeIds=True,
     )
 
 
@@ -59,6 +62,7 @@ def boosted_estimator(params: Params = Params()) -> GBTRegressor:
         lossType="squared",
         maxBins=params.forest_bins,
         seed=params.seed,
+        cacheNodeIds=True,
     )
 
 
