@@ -80,7 +80,7 @@ def test_streams_equal_batch_across_a_restart(spark, scratch):
     codes = spark.createDataFrame([(1, "Insufficient balance")], "result_code long, description string")
     key = "test-key"
     spark.createDataFrame(FILE_1, schema).coalesce(1).write.parquet(f"{landing}/part1")
-    run = dict(catalogue=catalogue, error_codes=codes, key=key)
+    run = dict(catalogue=catalogue, error_codes=codes, key=key, files_per_trigger=1)
     cdr_stream.start_event_log(spark, f"{landing}/*", sink=f"{scratch}/log", checkpoint=f"{scratch}/log_ck", **run)
     cdr_stream.start_slot_counts(spark, f"{landing}/*", sink=f"{scratch}/counts", checkpoint=f"{scratch}/counts_ck", **run)
     spark.createDataFrame(FILE_2, schema).coalesce(1).write.parquet(f"{landing}/part2")
