@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cdrlens.storage import path_exists
+
 
 ALERT_KEY = ("slot", "period", "alert_type")
 PROTECTED = ("alert_id", "alert_status")
@@ -144,7 +146,7 @@ def write_upsert(
     """
     pointer = f"{table_dir}/_CURRENT"
     current = None
-    if _exists(spark, pointer):
+    if path_exists(spark, pointer):
         current = spark.read.text(pointer).first()[0].strip()
     stored = spark.read.parquet(f"{table_dir}/{current}") if current else seed
     version = int(current[1:]) + 1 if current else 1
@@ -155,12 +157,6 @@ def write_upsert(
     return spark.read.parquet(f"{table_dir}/{target}"), target
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def to_documents(df: DataFrame, id_column: str) -> DataFrame:
     """One JSON document per row: every column a member, timestamps ISO without zone,
     null and NaN as explicit JSON null."""

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from cdrlens.storage import path_exists, shared_dir
+
 # Key used when the session sets none. It only makes demonstrations and tests
 # reproducible; deployments must set ``cdrlens.pseudonym.key`` to their secret.
 DEMO_KEY = "cdrlens-demonstration-key"
@@ -28,24 +29,6 @@ def pseudonym_key(spark: SparkSession) -> str:
     return spark.conf.get(KEY_SETTING, DEMO_KEY) or ""
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session.
-
-    On a local master without one, a fresh temporary folder is made and set
-    (tests and laptops only); on a cluster the setting is required, because a
-    machine-local folder would not survive the loss of an executor.
-    """
-    sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if path:
-        return path
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    path = tempfile.mkdtemp(prefix="cdrlens-checkpoint-")
-    sc.setCheckpointDir(path)
-    return path
-
-
 def output_root(spark: SparkSession) -> str:
     """Where jobs write their tables: ``cdrlens.output.dir``, else under the shared folder."""
     root = spark.conf.get(OUTPUT_SETTING, None)
@@ -63,19 +46,6 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can inspect a local path."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists, through Hadoop's file system API."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(conf).exists(p))
-
-
 __all__ = [
     "DEMO_KEY",
     "prepare_session",
@@ -84,6 +54,5 @@ __all__ = [
     "output_root",
     "new_run_dir",
     "table_path",
-    "local_path",
-    "exists",
+    "path_exists",
 ]
