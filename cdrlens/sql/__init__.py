@@ -4,7 +4,8 @@ Each ``<query>.sql`` file is the body of one query. :func:`reference_sql`
 prefixes it with the shared clean-records prelude, so every text is a
 complete statement over the input tables registered as views under their
 names. The test suite runs these texts in DuckDB and compares them with the
-Spark queries.
+Spark queries. Pseudonyms in these texts use the demonstration key, which the
+queries use when the session sets no ``cdrlens.pseudonym.key``.
 """
 
 from __future__ import annotations

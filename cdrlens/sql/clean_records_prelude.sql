@@ -192,4 +192,17 @@ oidx AS (
            (rank() OVER (ORDER BY attempts_total) + (count(*) OVER (PARTITION BY attempts_total) - 1) / 2.0) / count(*) OVER () AS rank_volume,
            (rank() OVER (ORDER BY revenue_change_pct) + (count(*) OVER (PARTITION BY revenue_change_pct) - 1) / 2.0) / count(*) OVER () AS rank_trend
     FROM oidx_base
+),
+-- Pseudonyms under the demonstration key, used when the session sets no key:
+-- HMAC-SHA256 built from the key padded to 64 bytes and XOR-ed with 0x36 and 0x5C.
+pads AS (
+    SELECT from_hex(string_agg(lpad(to_hex(xor(coalesce(ascii(nullif(substr(k, i, 1), '')), 0), 54)), 2, '0'), '' ORDER BY i)) AS ipad,
+           from_hex(string_agg(lpad(to_hex(xor(coalesce(ascii(nullif(substr(k, i, 1), '')), 0), 92)), 2, '0'), '' ORDER BY i)) AS opad
+    FROM (SELECT 'cdrlens-demonstration-key' AS k), range(1, 65) r(i)
+),
+clean_hashed AS (
+    SELECT c.* REPLACE (
+        CASE WHEN c.subscriber = '' THEN '' ELSE lower(sha256(p.opad || unhex(sha256(p.ipad || encode(c.subscriber))))) END
+        AS subscriber)
+    FROM clean c, pads p
 )
