@@ -1,6 +1,6 @@
 """Removal of benchmark passages from training documents, with SQL functions only.
 
-Benchmark texts are cut into windows of ten words. A bitmap of the windows' hashes travels
+Benchmark texts are cut into windows of ten words. A bitmap of hashes of every third word travels
 with the query, so the scan of a document tests each of its own windows in place. Only windows
 the bitmap knows are compared word by word, in a join with the benchmark's windows, which is a
 broadcast join as long as they are few.
@@ -33,8 +33,9 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), upper, upper.lower()), F.lit(WORD), F.lit(0))
 
 
-def _bit(hashed: Column) -> Column:
-    return F.pmod(hashed, F.lit(1 << BITMAP_BITS))
+def _sample_bit(hashes: Column, start: Column, length: int) -> Column:
+    """Bitmap position of a window, from every third of its word hashes."""
+    return F.pmod(F.xxhash64(*[F.get(hashes, start + k) for k in range(0, length, 3)]), F.lit(1 << BITMAP_BITS))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
@@ -44,20 +45,20 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(1), F.size("w") - length + 1)
     cut = items.select("item", "w", length.alias("length"), F.explode(starts).alias("at"))
     window = F.slice("w", F.col("at"), F.col("length"))
-    hashed = F.xxhash64(F.transform(window, lambda word: F.xxhash64(word)))
+    sampled = F.coalesce(*[F.when(F.col("length") == n, _sample_bit(F.transform(window, lambda word: F.xxhash64(word)), F.lit(0), n)) for n in range(1, WINDOW + 1)])
     return (
-        cut.select("item", "length", F.array_join(window, " ").alias("window"), _bit(hashed).alias("bit"))
+        cut.select("item", "length", F.array_join(window, " ").alias("window"), sampled.alias("bit"))
         .groupBy("window", "length", "bit")
         .agg(F.collect_set("item").alias("items"))
     )
 
 
 def _window_test(windows: DataFrame) -> tuple[Callable[[Column], Column], list[int]]:
-    """A test of hashes against the windows' bitmap, and the window lengths in use."""
+    """A test of bits against the windows' bitmap, and the window lengths in use."""
     lengths = sorted(row.length for row in windows.select("length").distinct().collect())
     parts = (
         windows.groupBy(F.floor(F.col("bit") / 32).alias("part"))
-        .agg(F.bit_or(F.shiftleft(F.lit(1).cast("long"), (F.col("bit") % 32).cast("int"))).alias("bits"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 32).cast("int"))).alias("bits"))
         .collect()
     )
     bitmap = [0] * (1 << (BITMAP_BITS - 5))
@@ -66,10 +67,8 @@ def _window_test(windows: DataFrame) -> tuple[Callable[[Column], Column], list[i
     # One constant of a fixed size, whatever the size of the benchmark.
     table = F.split(F.lit(",".join(map(str, bitmap))), ",").cast("array<long>")
 
-    def known(hashed: Column) -> Column:
-        bit = _bit(hashed)
-        part = F.get(table, F.shiftright(bit, 5).cast("int"))
-        return part.bitwiseAND(F.shiftleft(F.lit(1).cast("long"), (bit % 32).cast("int"))) != 0
+    def known(bit: Column) -> Column:
+        return _let(bit, lambda b: F.getbit(F.get(table, F.shiftright(b, 5).cast("int")), (b % 32).cast("int")) == 1)
 
     return known, lengths
 
@@ -83,26 +82,21 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows = benchmark_windows(benchmark).persist()
     known, lengths = _window_test(windows)
 
-    def matches(text: Column) -> Column:
-        def search(found: Column) -> Column:
-            def scan(hashes: Column) -> Column:
-                each = [
-                    F.transform(
-                        F.filter(
-                            F.when(F.size(hashes) >= n, F.sequence(F.lit(1), F.size(hashes) - n + 1)).otherwise(F.array().cast("array<int>")),
-                            lambda at, n=n: known(F.xxhash64(F.slice(hashes, at, F.lit(n)))),
-                        ),
-                        lambda at, n=n: F.struct(at.alias("at"), F.array_join(F.slice(found, at, F.lit(n)), " ").alias("window")),
-                    )
-                    for n in lengths
-                ]
-                return F.concat(*each) if each else F.array().cast("array<struct<at:int,window:string>>")
-
-            return F.struct(F.size(found).cast("long").alias("n_words"), _let(F.transform(found, lambda w: F.xxhash64(w)), scan).alias("at"))
-
-        return _let(words(text), search)
-
-    scanned = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), matches(F.col("text")).alias("m"))
+    def search(found: Column, hashes: Column, length: int) -> Column:
+        """Start and text of the windows of one length that the bitmap knows."""
+        starts = F.when(F.size(hashes) >= length, F.sequence(F.lit(1), F.size(hashes) - length + 1))
+        suspected = F.filter(starts, lambda at: known(_sample_bit(hashes, at - 1, length)))
+        cut = F.transform(suspected, lambda at: F.struct(at.alias("at"), F.array_join(F.slice(found, at, F.lit(length)), " ").alias("window")))
+        return F.coalesce(cut, F.array().cast("array<struct<at:int,window:string>>"))
+
+    def scan(found: Column) -> Column:
+        hits = _let(
+            F.transform(found, lambda word: F.xxhash64(word)),
+            lambda hashes: F.flatten(F.array(*[search(found, hashes, length) for length in lengths or [WINDOW]])),
+        )
+        return F.struct(F.size(found).cast("long").alias("n_words"), hits.alias("at"))
+
+    scanned = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), _let(words(F.col("text")), scan).alias("m"))
     suspects = scanned.select("doc_id", "row", "m.n_words", F.explode_outer("m.at").alias("s"))
     few = windows.count() <= MAX_BROADCAST_WINDOWS
     exact = windows.select("window", "length", "items")
