@@ -153,36 +153,62 @@ def fit_toxicity(labelled: DataFrame, settings: FtrlSettings | None = None) -> n
     return weights
 
 
+class ToxicityScorer:
+    """Scores texts with a model's non-zero weights."""
+
+    def __init__(self, at: np.ndarray, values: np.ndarray, intercept: float) -> None:
+        self._features = WordFeatures()
+        self._table = np.zeros(1 << FEATURE_BITS)
+        self._table[at] = values
+        self._intercept = intercept
+
+    def __call__(self, texts: pa.Array) -> np.ndarray:
+        owner, coordinate = self._features(texts)
+        telling = self._table[coordinate] != 0
+        owner, coordinate = _distinct(owner[telling], coordinate[telling])
+        total = self._intercept + np.bincount(owner, self._table[coordinate], len(texts))
+        return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
+
+
+def _shared_model(docs: DataFrame, weights: np.ndarray):
+    at = np.flatnonzero(weights[:-1])
+    return docs.sparkSession.sparkContext.broadcast((at, weights[at], float(weights[-1])))
+
+
 def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every row; null and empty texts get the base rate."""
-    at = np.flatnonzero(weights[:-1])
-    model = docs.sparkSession.sparkContext.broadcast((at, weights[at], float(weights[-1])))
+    model = _shared_model(docs, weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features = WordFeatures()
-        at, values, intercept = model.value
-        table = np.zeros(1 << FEATURE_BITS)
-        table[at] = values
+        scorer = ToxicityScorer(*model.value)
         for batch in batches:
             for part in slices(batch, "text"):
-                owner, coordinate = features(part.column("text"))
-                telling = table[coordinate] != 0
-                owner, coordinate = _distinct(owner[telling], coordinate[telling])
-                total = intercept + np.bincount(owner, table[coordinate], part.num_rows)
-                scores = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scorer(part.column("text")))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
 
 
+def drop_toxic(docs: DataFrame, weights: np.ndarray, threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all their columns."""
+    model = _shared_model(docs, weights)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = ToxicityScorer(*model.value)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield part.filter(pa.array(scorer(part.column("text")) < threshold))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> F.Column:
     """Documents whose labels are never learned from: a third, by checksum of the id."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
 
 
-def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    # One label per id, also where a label row is repeated; toxic wins a contradiction.
-    known = labels.where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("label"))
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, text, label``; of contradicting labels for one id, toxic holds."""
+    known = labels.groupBy("doc_id").agg(F.max("toxic").alias("label"))
     return docs.select("doc_id", "text").join(known, "doc_id")
 
 
@@ -194,7 +220,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    scored = score_toxicity(docs, fit_toxicity(_labelled(docs, labels)))
+    scored = score_toxicity(docs, fit_toxicity(labelled_texts(docs, labels.where(~held_out()))))
     return scored.select(
         "doc_id",
         F.coalesce(held_out(), F.lit(False)).alias("held_out"),
