@@ -33,7 +33,9 @@ from cdrlens.llm.text_arrays import (
     text_bytes,
 )
 
-COUNT_GROUPS = 64
+COUNT_GROUPS = 512
+# Neighbouring groups are also counted together, for a first and cheaper bound.
+MERGED = 8
 LEAF = 32
 BLOCK = 4096
 PAIR_SHINGLES = 2_000_000
@@ -168,7 +170,7 @@ def _set_batches(words: int):
             for part in slices(batch, "text"):
                 owner, values, sizes = sets(part.column("text"))
                 counts = np.bincount(owner * COUNT_GROUPS + (values % np.uint64(COUNT_GROUPS)).astype(np.int64), minlength=len(sizes) * COUNT_GROUPS)
-                points = counts.astype(np.uint32).reshape(-1, COUNT_GROUPS)
+                points = counts.astype(np.uint16).reshape(-1, COUNT_GROUPS)
                 cuts = np.concatenate([[0], np.cumsum(sizes)]) * 8
                 content = values.tobytes()
                 yield pa.RecordBatch.from_arrays(
@@ -219,9 +221,10 @@ def box_tree_pairs(points: np.ndarray, sizes: np.ndarray, groups: np.ndarray, pe
     Rows are packed into boxes by size and first coordinates; a pair of boxes is opened only
     if the summed minima of their largest counts reach the overlap that similarity needs.
     """
-    order = np.lexsort((points[:, 1], points[:, 0], sizes))
+    coarse = points.reshape(len(points), -1, MERGED).sum(axis=2, dtype=np.int32)
+    order = np.lexsort((coarse[:, 1], coarse[:, 0], sizes))
     leaves = np.array_split(order, -(-len(order) // LEAF))
-    highest = np.stack([points[leaf].max(axis=0) for leaf in leaves])
+    highest = np.stack([coarse[leaf].max(axis=0) for leaf in leaves])
     smallest = np.array([sizes[leaf].min() for leaf in leaves])
     found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for k, leaf in enumerate(leaves):
@@ -230,8 +233,9 @@ def box_tree_pairs(points: np.ndarray, sizes: np.ndarray, groups: np.ndarray, pe
         others = np.concatenate([leaves[i] for i in near]) if len(near) else near
         for row in leaf:
             rest = others[groups[others] != groups[row]]
-            overlap = np.minimum(points[row], points[rest]).sum(axis=1)
-            rest = rest[(100 + percent) * overlap >= percent * (sizes[row] + sizes[rest])]
+            for counts in (coarse, points):
+                overlap = np.minimum(counts[row], counts[rest]).sum(axis=1, dtype=np.int64)
+                rest = rest[(100 + percent) * overlap >= percent * (sizes[row] + sizes[rest])]
             found_a.append(np.full(len(rest), row))
             found_b.append(rest)
     return np.concatenate(found_a), np.concatenate(found_b)
@@ -240,8 +244,8 @@ def box_tree_pairs(points: np.ndarray, sizes: np.ndarray, groups: np.ndarray, pe
 def _search_cells(percent: int):
     def search(table):
         names = table["name"].to_numpy()
-        points = np.frombuffer(b"".join(table["point"].to_pylist()), np.uint32).reshape(len(names), -1).astype(np.int64)
-        a, b = box_tree_pairs(points, points.sum(axis=1), table["root"].to_numpy(), percent)
+        points = np.frombuffer(b"".join(table["point"].to_pylist()), np.uint16).reshape(len(names), -1)
+        a, b = box_tree_pairs(points, points.sum(axis=1, dtype=np.int64), table["root"].to_numpy(), percent)
         pairs = np.unique(np.stack([np.minimum(names[a], names[b]), np.maximum(names[a], names[b])], 1), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 

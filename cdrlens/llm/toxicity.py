@@ -120,22 +120,19 @@ def ftrl_fit(rows: list[np.ndarray], labels: np.ndarray, settings: FtrlSettings)
     return kept, w[kept]
 
 
-def fit_toxicity(labelled: DataFrame, settings: FtrlSettings | None = None) -> np.ndarray:
-    """Weights per coordinate, the intercept last, from ``doc_id, text, label`` rows.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: FtrlSettings | None = None) -> np.ndarray:
+    """Weights per coordinate, the intercept last, from texts by ``doc_id`` and their ``toxic`` labels.
 
-    Rows with a null label or text are left out; without any row all weights are zero. The
-    sample takes the rows with the smallest hashes, so it does not depend on partitioning.
+    Null labels and texts are left out; of contradicting labels for one id, toxic holds. Without
+    any labelled text all weights are zero. The sample takes the ids with the smallest hashes,
+    so it does not depend on partitioning; only its bounded list of ids goes to all tasks.
     """
     settings = settings or FtrlSettings()
-    ordering = F.xxhash64("doc_id", "text")
-    usable = labelled.where("label is not null and text is not null").select("doc_id", "label", ordering.alias("ordering"))
-    chosen = usable.orderBy("ordering", "doc_id", "label").limit(settings.sample_rows)
-    sample = (
-        labelled.select("doc_id", "text")
-        .join(chosen, "doc_id")
-        .where(F.xxhash64("doc_id", "text") == F.col("ordering"))
-        .select("text", "ordering", F.col("label").cast("int").alias("label"))
-    )
+    known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
+    usable = docs.where("text is not null").select("doc_id").distinct().join(known, "doc_id")
+    ordering = F.xxhash64("doc_id").alias("ordering")
+    chosen = usable.select("doc_id", "label", ordering).orderBy("ordering", "doc_id").limit(settings.sample_rows)
+    sample = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "ordering", "label")
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["ordering", "label"])
@@ -206,12 +203,6 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, text, label``; of contradicting labels for one id, toxic holds."""
-    known = labels.groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    return docs.select("doc_id", "text").join(known, "doc_id")
-
-
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score and decision for every document of the folder.
 
@@ -220,7 +211,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    scored = score_toxicity(docs, fit_toxicity(labelled_texts(docs, labels.where(~held_out()))))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out())))
     return scored.select(
         "doc_id",
         F.coalesce(held_out(), F.lit(False)).alias("held_out"),
