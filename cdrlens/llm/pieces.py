@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from cdrlens.llm.text_arrays import RunHasher, slices, text_bytes
+from cdrlens.llm.text_arrays import RunHasher, gather, slices, text_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
 BATCH_BYTES = 3_000_000
@@ -201,13 +201,6 @@ class PieceMatcher:
         return np.concatenate(starts), np.concatenate(pieces)
 
 
-def gather(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lists ``rows`` of a flat array of lists, one after the other, and their lengths."""
-    counts = np.diff(offsets)[rows]
-    shift = np.repeat(offsets[rows] - np.cumsum(counts) + counts, counts)
-    return values[np.arange(len(shift)) + shift], counts
-
-
 class PieceEncoder:
     """Encodes text columns with the tables of one model."""
 

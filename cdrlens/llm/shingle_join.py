@@ -25,6 +25,7 @@ from cdrlens.llm.components import connected_components, keep
 from cdrlens.llm.text_arrays import (
     RunHasher,
     blank_table,
+    gather,
     lower_table,
     mix,
     runs,
@@ -33,9 +34,7 @@ from cdrlens.llm.text_arrays import (
     text_bytes,
 )
 
-COUNT_GROUPS = 512
-# Neighbouring groups are also counted together, for a first and cheaper bound.
-MERGED = 8
+COUNT_GROUPS = 64
 LEAF = 32
 BLOCK = 4096
 PAIR_SHINGLES = 2_000_000
@@ -162,24 +161,21 @@ def _shared_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _set_batches(words: int):
-    """The shingles of each set and its counts by group."""
+    """The shingles of each set, in full and cut to 32 bits."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = ShingleSets(words)
         for batch in batches:
             for part in slices(batch, "text"):
                 owner, values, sizes = sets(part.column("text"))
-                counts = np.bincount(owner * COUNT_GROUPS + (values % np.uint64(COUNT_GROUPS)).astype(np.int64), minlength=len(sizes) * COUNT_GROUPS)
-                points = counts.astype(np.uint16).reshape(-1, COUNT_GROUPS)
-                cuts = np.concatenate([[0], np.cumsum(sizes)]) * 8
-                content = values.tobytes()
+                cuts = np.concatenate([[0], np.cumsum(sizes)])
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("name"),
-                        pa.array([content[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)], pa.binary()),
-                        pa.array([point.tobytes() for point in points], pa.binary()),
+                        pa.array([values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()),
+                        pa.array([values[a:b].astype(np.uint32).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()),
                     ],
-                    ["name", "shingles", "point"],
+                    ["name", "shingles", "brief"],
                 )
 
     return run
@@ -215,16 +211,23 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right").mapInArrow(_compare(percent), "a long, b long")
 
 
-def box_tree_pairs(points: np.ndarray, sizes: np.ndarray, groups: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows of different ``groups`` whose counts allow the wanted similarity.
+def box_tree_pairs(values: np.ndarray, sizes: np.ndarray, groups: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of sets from different ``groups`` that are similar, judged by 32-bit shingles.
 
-    Rows are packed into boxes by size and first coordinates; a pair of boxes is opened only
-    if the summed minima of their largest counts reach the overlap that similarity needs.
+    ``values`` holds the sets one after the other. Their points are packed into boxes by size
+    and first coordinates; a pair of boxes is opened only if the summed minima of their largest
+    counts reach the overlap that similarity needs, and so for pairs of points. Cut shingles
+    can only make an overlap larger, so no similar pair is lost.
     """
-    coarse = points.reshape(len(points), -1, MERGED).sum(axis=2, dtype=np.int32)
-    order = np.lexsort((coarse[:, 1], coarse[:, 0], sizes))
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    points = np.bincount(owner * COUNT_GROUPS + values % COUNT_GROUPS, minlength=len(sizes) * COUNT_GROUPS)
+    points = points.astype(np.int32).reshape(len(sizes), -1)
+    distinct, number = np.unique(values, return_inverse=True)
+    present = np.zeros(len(distinct), bool)
+    order = np.lexsort((points[:, 1], points[:, 0], sizes))
     leaves = np.array_split(order, -(-len(order) // LEAF))
-    highest = np.stack([coarse[leaf].max(axis=0) for leaf in leaves])
+    highest = np.stack([points[leaf].max(axis=0) for leaf in leaves])
     smallest = np.array([sizes[leaf].min() for leaf in leaves])
     found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for k, leaf in enumerate(leaves):
@@ -233,8 +236,14 @@ def box_tree_pairs(points: np.ndarray, sizes: np.ndarray, groups: np.ndarray, pe
         others = np.concatenate([leaves[i] for i in near]) if len(near) else near
         for row in leaf:
             rest = others[groups[others] != groups[row]]
-            for counts in (coarse, points):
-                overlap = np.minimum(counts[row], counts[rest]).sum(axis=1, dtype=np.int64)
+            needed = percent * (sizes[row] + sizes[rest])
+            rest = rest[(100 + percent) * np.minimum(points[row], points[rest]).sum(axis=1) >= needed]
+            if len(rest):
+                own = number[ends[row] : ends[row + 1]]
+                present[own] = True
+                theirs, counts = gather(number, ends, rest)
+                overlap = np.add.reduceat(present[theirs].astype(np.int64), np.cumsum(counts) - counts)
+                present[own] = False
                 rest = rest[(100 + percent) * overlap >= percent * (sizes[row] + sizes[rest])]
             found_a.append(np.full(len(rest), row))
             found_b.append(rest)
@@ -243,9 +252,10 @@ def box_tree_pairs(points: np.ndarray, sizes: np.ndarray, groups: np.ndarray, pe
 
 def _search_cells(percent: int):
     def search(table):
-        names = table["name"].to_numpy()
-        points = np.frombuffer(b"".join(table["point"].to_pylist()), np.uint16).reshape(len(names), -1)
-        a, b = box_tree_pairs(points, points.sum(axis=1, dtype=np.int64), table["root"].to_numpy(), percent)
+        names, briefs = table["name"].to_numpy(), table["brief"].to_pylist()
+        sizes = np.array([len(brief) // 4 for brief in briefs])
+        values = np.frombuffer(b"".join(briefs), np.uint32).astype(np.int64)
+        a, b = box_tree_pairs(values, sizes, table["root"].to_numpy(), percent)
         pairs = np.unique(np.stack([np.minimum(names[a], names[b]), np.maximum(names[a], names[b])], 1), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
@@ -266,7 +276,7 @@ def _open_pairs(members: DataFrame, sets: DataFrame, roots: DataFrame, percent:
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "name", "root")
     )
-    pointed = dealt.join(sets.select("name", "point"), "name")
+    pointed = dealt.join(sets.select("name", "brief"), "name")
     return pointed.groupBy("cell", "i", "j").applyInArrow(_search_cells(percent), "a long, b long").distinct()
 
 
@@ -286,7 +296,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         in_cells.repartition("cell").sortWithinPartitions("cell", "name").mapInArrow(_shared_cells, "cell long, lead long, name long")
     )
     wanted = members.select("name").distinct().join(unique, "name").select("name", F.col("first").alias("doc_id"))
-    sets = keep(docs.join(wanted, "doc_id").select("name", "text").mapInArrow(_set_batches(words), "name long, shingles binary, point binary").dropDuplicates(["name"]))
+    sets = keep(docs.join(wanted, "doc_id").select("name", "text").mapInArrow(_set_batches(words), "name long, shingles binary, brief binary").dropDuplicates(["name"]))
     near_lead = members.where("lead <> name").select(F.col("lead").alias("a"), F.col("name").alias("b")).distinct()
     links = keep(_verify(near_lead, sets, percent))
     roots = connected_components(links)
