@@ -212,13 +212,16 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def box_tree_pairs(values: np.ndarray, sizes: np.ndarray, groups: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of sets from different ``groups`` that are similar, judged by 32-bit shingles.
+    """Similar pairs that connect sets of different ``groups``, judged by 32-bit shingles.
 
     ``values`` holds the sets one after the other. Their points are packed into boxes by size
     and first coordinates; a pair of boxes is opened only if the summed minima of their largest
     counts reach the overlap that similarity needs, and so for pairs of points. Cut shingles
-    can only make an overlap larger, so no similar pair is lost.
+    can only make an overlap larger, so no similar pair is lost. A found pair makes one group of
+    two, which are not compared again; pairs so close to the limit that the cut may have
+    decided are returned without that.
     """
+    groups = groups.copy()
     ends = np.concatenate([[0], np.cumsum(sizes)])
     owner = np.repeat(np.arange(len(sizes)), sizes)
     points = np.bincount(owner * COUNT_GROUPS + values % COUNT_GROUPS, minlength=len(sizes) * COUNT_GROUPS)
@@ -244,7 +247,12 @@ def box_tree_pairs(values: np.ndarray, sizes: np.ndarray, groups: np.ndarray, pe
                 theirs, counts = gather(number, ends, rest)
                 overlap = np.add.reduceat(present[theirs].astype(np.int64), np.cumsum(counts) - counts)
                 present[own] = False
-                rest = rest[(100 + percent) * overlap >= percent * (sizes[row] + sizes[rest])]
+                needed = percent * (sizes[row] + sizes[rest])
+                doubt = 1 + (sizes[row] * sizes[rest] >> 29)
+                sure = (100 + percent) * (overlap - doubt) >= needed
+                joined, first = np.unique(groups[rest[sure]], return_index=True)
+                rest = np.concatenate([rest[sure][first], rest[~sure & ((100 + percent) * overlap >= needed)]])
+                groups[np.isin(groups, joined)] = groups[row]
             found_a.append(np.full(len(rest), row))
             found_b.append(rest)
     return np.concatenate(found_a), np.concatenate(found_b)
