@@ -56,9 +56,15 @@ def _finite(x: Column) -> Column:
     return F.when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(None)).otherwise(x)
 
 
+def _decimal_number(text: Column) -> Column:
+    """Decimal text to double; type suffixes and hexadecimal forms, which a cast takes, are junk here."""
+    number = F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text)
+    return _finite(number.try_cast("double"))
+
+
 def parse_price(text: Column) -> Column:
     """Decimal text to double; junk, '', NaN and infinities give null."""
-    return _finite(text.try_cast("double"))
+    return _decimal_number(text)
 
 
 def parse_result_code(text: Column) -> Column:
@@ -66,8 +72,10 @@ def parse_result_code(text: Column) -> Column:
 
     '007' -> 7, '1.0' -> 1, ' 5' -> 5, 'E12' -> null, '1.5' -> null.
     """
-    num = _finite(F.trim(text).try_cast("double"))
-    return F.when(num == F.floor(num), num.cast("long"))
+    code = F.trim(text)
+    num = _decimal_number(code)
+    whole = F.when(code.rlike(r"^[+-]?\d+$"), code.try_cast("long"))
+    return F.coalesce(whole, F.when(num == F.floor(num), num.try_cast("long")))
 
 
 def classify_event(msg: Column) -> Column:

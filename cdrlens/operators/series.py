@@ -147,7 +147,7 @@ def incident_slots(incidents: DataFrame) -> DataFrame:
     first = F.timestamp_seconds(F.ceil(s / F.lit(SLOT_SECONDS)) * F.lit(SLOT_SECONDS))
     last = floor_slot(F.col("end_ts"))
     return (
-        incidents.filter(F.col("start_ts") <= F.col("end_ts"))
+        incidents.filter(first <= last)
         .select(
             F.explode(
                 F.sequence(first, last, F.expr(f"INTERVAL {SLOT_SECONDS} SECONDS"))
@@ -168,7 +168,7 @@ def split_periods(features: DataFrame, incidents: DataFrame, params: Params = Pa
     j = features.join(inc, "slot", "left")
     period = (
         F.when(F.col("_incident"), F.lit(C.RETROSPECTIVE))
-        .when(F.col("slot") <= F.lit(params.cutoff), F.lit(C.CALIBRATION))
+        .when(F.col("slot") <= F.lit(str(params.cutoff)).cast("timestamp"), F.lit(C.CALIBRATION))
         .otherwise(F.lit(C.BLIND_TEST))
     )
     return j.withColumn("period", period).drop("_incident")

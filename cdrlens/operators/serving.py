@@ -150,6 +150,9 @@ def write_upsert(
         current = spark.read.text(pointer).first()[0].strip()
     stored = spark.read.parquet(f"{table_dir}/{current}") if current else seed
     version = int(current[1:]) + 1 if current else 1
+    # A run that died while writing leaves a folder that no pointer names; it is passed over.
+    while path_exists(spark, f"{table_dir}/v{version:05d}"):
+        version += 1
     target = f"v{version:05d}"
     merged = upsert_protected(stored, batch)
     merged.write.mode("errorifexists").parquet(f"{table_dir}/{target}")

@@ -53,7 +53,8 @@ class Derived:
         )
         if self.reuse_clean:
             shared_dir(self.spark)
-            clean = clean.checkpoint()
+            # The session text is most of a record's size, and no query that reuses the records reads it.
+            clean = clean.drop("parameters").checkpoint()
         return clean
 
     @cached_property

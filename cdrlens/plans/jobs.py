@@ -183,7 +183,7 @@ def subscriber_impact_documents(impact: DataFrame, blocked: DataFrame, as_of: dt
         F.count(F.lit(1)).alias("blocked_total"),
         evaluation.rround(F.avg("failures"), 1).alias("mean_failures"),
         F.max("failures").alias("max_failures"),
-    ).select(F.lit(as_of).cast("timestamp").alias("datetime"), "*")
+    ).select(F.lit(str(as_of)).cast("timestamp").alias("datetime"), "*")
     docs = serving.tagged_union(
         [
             ("doc_type", "creneau_30min", slots),
@@ -305,7 +305,7 @@ def serve_report(spark: SparkSession, root: str, as_of: dt.datetime | None = Non
     """Publish the incident report text stamped with its generation time."""
     text = _forest_report(spark, Derived(spark, root), C.RETROSPECTIVE)[2]
     as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    doc = text.select(F.lit(as_of).cast("timestamp").alias("generated_at"), "text")
+    doc = text.select(F.lit(str(as_of)).cast("timestamp").alias("generated_at"), "text")
     return serving.publish_snapshot(doc, table_path(spark, "serve_report"))
 
 

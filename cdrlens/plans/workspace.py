@@ -26,7 +26,10 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, DEMO_KEY) or ""
+    key = spark.conf.get(KEY_SETTING, None)
+    if key is None and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {KEY_SETTING} to a secret key; the demonstration key is public")
+    return DEMO_KEY if key is None else key
 
 
 def output_root(spark: SparkSession) -> str:
