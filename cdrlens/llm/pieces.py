@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cdrlens.llm.text_arrays import RunHasher, gather, slices, text_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
-BATCH_BYTES = 3_000_000
+BATCH_BYTES = 1_500_000
 BLANK = "▁"
 NEVER = np.iinfo(np.int64).max
 # Length of a UTF-8 character by its first byte.
@@ -365,26 +365,28 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
-def tokenize_documents(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Token ids of every document, their number, and a digest of the text decoded from them."""
-    path = model_path or default_model()
-    tokens = encode_texts(spark.read.parquet(f"{folder}/documents.parquet"), path)
-    return with_decoded_digest(tokens, path)
+def encode_with_digest(docs: DataFrame, model_path: str) -> DataFrame:
+    """``doc_id, token_ids, n_tokens`` and ``decoded_sha256``, the digest of the text the ids decode to.
 
-
-def with_decoded_digest(tokens: DataFrame, model_path: str) -> DataFrame:
-    """Add ``n_tokens`` and ``decoded_sha256``, the digest of the text the ids decode to."""
-    tables = tokens.sparkSession.sparkContext.broadcast(PieceTables.load(model_path))
+    Encodes and decodes in one pass, so that each task holds one copy of the model's tables.
+    """
+    tables = docs.sparkSession.sparkContext.broadcast(PieceTables.load(model_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = PieceDecoder(tables.value)
-        for batch in batches:
+        for batch in _encode_batches(tables)(batches):
             lists = batch.column("token_ids")
             ids = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
             counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
             digests = [hashlib.sha256(t.encode()).hexdigest() for t in decode(ids, counts).to_pylist()]
-            columns = [batch.column("doc_id"), lists, pa.array(counts), pa.array(digests)]
+            columns = [batch.column("doc_id"), lists, pa.array(counts), pa.array(digests, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids", "n_tokens", "decoded_sha256"])
 
-    kind = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.mapInArrow(run, f"doc_id {kind}, token_ids array<int>, n_tokens long, decoded_sha256 string")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    columns = f"doc_id {kind}, token_ids array<int>, n_tokens long, decoded_sha256 string"
+    return docs.select("doc_id", "text").mapInArrow(run, columns)
+
+
+def tokenize_documents(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Token ids of every document, their number, and a digest of the text decoded from them."""
+    return encode_with_digest(spark.read.parquet(f"{folder}/documents.parquet"), model_path or default_model())
