@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cdrlens import config as C
 from cdrlens.config import Params
 from cdrlens.functions.expressions import rround
+from cdrlens.operators.evaluation import forecast_deviation
 
 
 def _require_threshold(params: Params) -> float:
@@ -91,6 +92,42 @@ def dual_signal_alerts(
     )
 
 
+def target_slot_alerts(
+    forecasts: DataFrame, impact: DataFrame, slot_causes: DataFrame, params: Params = Params()
+) -> DataFrame:
+    """Alerts that describe the slot that deviated rather than the one it was forecast from.
+
+    Revenue deviations alert in every period, failure-rate rises in the blind test only, where
+    the alert also has a type. Impact and cause are those of ``target_slot``.
+    """
+    threshold = _require_threshold(params)
+    blind = F.col("period") == C.BLIND_TEST
+    revenue = F.abs(F.col("revenue_deviation_pct")) >= threshold
+    rate = blind & (F.col("failure_rate_residual") >= params.rate_alert)
+    kind = F.when(revenue & rate, C.ALERT_BOTH).when(revenue, C.ALERT_REVENUE).otherwise(C.ALERT_RATE)
+    found = (
+        forecast_deviation(forecasts)
+        .filter(revenue | rate)
+        .withColumn("alert_type", F.when(blind, kind))
+        .withColumnsRenamed({"slot": "feature_slot", "target_slot": "slot"})
+        .join(impact, "slot", "left")
+        .fillna(0, ["impacted_subscribers", "retrying_subscribers"])
+    )
+    return _with_causes(found, slot_causes, ()).select(
+        F.col("slot").alias("target_slot"),
+        F.col("feature_slot").alias("slot"),
+        "period",
+        "alert_type",
+        *[f"revenue_{part}" for part in ("actual", "forecast", "residual", "deviation_pct")],
+        *[f"failure_rate_{part}" for part in ("actual", "forecast", "residual")],
+        "failures_in_slot",
+        "impacted_subscribers",
+        "retrying_subscribers",
+        "dominant_cause",
+        "dominant_cause_share_pct",
+    )
+
+
 def alert_type_counts(alerts: DataFrame) -> DataFrame:
     """Number of alerts per type."""
     return alerts.groupBy("alert_type").agg(F.count(F.lit(1)).alias("n_alerts"))

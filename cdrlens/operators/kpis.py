@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,12 +71,13 @@ def daily_kpis(clean: DataFrame) -> DataFrame:
     )
 
 
-def offer_daily(clean: DataFrame) -> DataFrame:
-    """Attempts (failures included), successes, failures, rate and revenue per day and offer."""
+def offer_daily(clean: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Attempts (failures included), successes, failures, rate and revenue per day and offer
+    (and per value of ``keys``)."""
     agg = (
         transactions_only(clean)
         .filter(F.col("date").isNotNull())
-        .groupBy("date", F.col("offer").alias("offer_code"))
+        .groupBy("date", *keys, F.col("offer").alias("offer_code"))
         .agg(
             F.max("offer_name").alias("offer_name"),
             F.count(F.lit(1)).alias("attempts"),
@@ -85,6 +88,7 @@ def offer_daily(clean: DataFrame) -> DataFrame:
     )
     return agg.select(
         "date",
+        *keys,
         "offer_code",
         "offer_name",
         "attempts",

@@ -141,6 +141,11 @@ def lag_features(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return out.filter(keep)
 
 
+def next_slots(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``target_slot`` of every slot: the next row of its series, which its forecast describes."""
+    return series.select(*keys, "slot", F.lead("slot").over(_w(keys)).alias("target_slot"))
+
+
 def incident_slots(incidents: DataFrame) -> DataFrame:
     """Every slot start lying inside an incident interval, both ends inclusive."""
     s = F.unix_seconds(F.col("start_ts"))

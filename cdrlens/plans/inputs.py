@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cdrlens.config import Params
 from cdrlens import config as C
@@ -83,7 +84,10 @@ class Derived:
 
     @cached_property
     def slot_series(self) -> DataFrame:
-        return series.slot_series(self.clean)
+        """The activity series, checkpointed: one small row per slot, and models read it several
+        times, so the raw lines are deduplicated once."""
+        shared_dir(self.spark)
+        return series.slot_series(self.clean).checkpoint()
 
     @cached_property
     def features(self) -> DataFrame:
@@ -132,7 +136,15 @@ class Derived:
 
     @cached_property
     def by_class(self) -> DataFrame:
-        return series.slot_series(self.clean, keys=("service_class",))
+        """The activity series of every service class, checkpointed like the whole one."""
+        shared_dir(self.spark)
+        return series.slot_series(self.clean, keys=("service_class",)).checkpoint()
 
-    def period_default(self) -> str:
-        return C.RETROSPECTIVE
+    @cached_property
+    def target_slot_forecasts(self) -> DataFrame:
+        """Forest forecasts of both evaluation periods with the slot that each one describes."""
+        rows = self.matrix.filter(F.col("period") != C.CALIBRATION)
+        forecasts = forecasting.forecast_with(self.forests, rows, None)
+        return forecasts.join(series.next_slots(self.slot_series), "slot").select(
+            "target_slot", "slot", "period", *forecasting.FORECAST_COLUMNS
+        )

@@ -82,9 +82,8 @@ def ingest(spark: SparkSession, root: str, out_dir: str, key: str | None = None)
 
 
 def ingest_cdr(spark: SparkSession, root: str) -> DataFrame:
-    """Build the clean fact table by day, with its audit, and return it as written."""
-    out = new_run_dir(spark, "ingest")
-    clean, audit = ingest(spark, root, out)
+    """Build the clean fact table by day, with its audit, replacing the last one; returns it as written."""
+    clean, audit = ingest(spark, root, table_path(spark, "ingest"))
     if not audit.first()["hashing_ok"]:
         raise RuntimeError("pseudonymisation merged distinct subscribers")
     return clean
@@ -376,8 +375,8 @@ def model_selection_study(spark: SparkSession, root: str) -> DataFrame:
     from cdrlens.plans import backtesting, queries
 
     d = Derived(spark, root)
-    models = queries.compare_models(spark, root).withColumn("study", F.lit("holdout_models"))
-    feats = queries.compare_feature_sets(spark, root).withColumn("study", F.lit("feature_sets"))
+    models = queries.compare_models(spark, root, derived=d).withColumn("study", F.lit("holdout_models"))
+    feats = queries.compare_feature_sets(spark, root, derived=d).withColumn("study", F.lit("feature_sets"))
     summary = backtesting.backtest_summary(backtesting.revenue_backtest(spark, d)).withColumn(
         "study", F.lit("backtest")
     )

@@ -21,6 +21,7 @@ from cdrlens.operators import (
     explain,
     forecasting,
     kpis,
+    outcomes,
     recommendations,
     report,
     series,
@@ -116,6 +117,16 @@ def offer_daily(spark: SparkSession, root: str) -> DataFrame:
     return Derived(spark, root).offer_daily
 
 
+def offer_daily_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts, successes, failures, success rate and revenue per service class, offer and day."""
+    return kpis.offer_daily(Derived(spark, root).clean, keys=("service_class",))
+
+
+def failed_purchase_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per failure cause: purchases completed soon after, retried in vain or given up, and the revenue given up."""
+    return outcomes.failed_purchase_outcomes(Derived(spark, root).clean)
+
+
 def offer_summary(spark: SparkSession, root: str) -> DataFrame:
     """Whole-period totals per offer with the reliability flag."""
     return Derived(spark, root).summary
@@ -352,6 +363,17 @@ def forecast_forest(spark: SparkSession, root: str, period: str = C.RETROSPECTIV
     return forecasting.forecast_with(d.forests, d.matrix, period).select("slot", *forecasting.FORECAST_COLUMNS)
 
 
+def forecast_forest_by_target_slot(spark: SparkSession, root: str) -> DataFrame:
+    """Forest forecasts of both evaluation periods, each under the slot it forecasts."""
+    return Derived(spark, root).target_slot_forecasts
+
+
+def target_slot_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts on forest forecasts, with the impact and cause of the very slot that deviated."""
+    d = Derived(spark, root, reuse_clean=True)
+    return alerts.target_slot_alerts(d.target_slot_forecasts, d.impact, d.slot_causes, d.params)
+
+
 def forecast_boosted(spark: SparkSession, root: str, period: str = C.RETROSPECTIVE) -> DataFrame:
     """Boosted-tree forecasts of the three targets for the rows of ``period``."""
     d = Derived(spark, root)
@@ -388,9 +410,11 @@ def forest_many_series(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def compare_feature_sets(spark: SparkSession, root: str, period: str = C.BLIND_TEST) -> DataFrame:
+def compare_feature_sets(
+    spark: SparkSession, root: str, period: str = C.BLIND_TEST, derived: Derived | None = None
+) -> DataFrame:
     """Per target, forests on the full and reduced feature sets: feature count, MAE and RMSE."""
-    d = Derived(spark, root)
+    d = derived or Derived(spark, root)
     parts = []
     for variant in ("full", "reduced"):
         matrix = series.feature_matrix(d.split, variant=variant)
@@ -407,14 +431,14 @@ def compare_feature_sets(spark: SparkSession, root: str, period: str = C.BLIND_T
     )
 
 
-def compare_models(spark: SparkSession, root: str, period: str = C.BLIND_TEST) -> DataFrame:
+def compare_models(spark: SparkSession, root: str, period: str = C.BLIND_TEST, derived: Derived | None = None) -> DataFrame:
     """Per target, forest, boosted trees and Holt-Winters by MAE, RMSE and R squared.
 
     The tree models forecast two slots ahead of their newest feature (their
     lags start one hour back), Holt-Winters one slot ahead; all are scored on
-    the same target rows.
+    the same target rows. ``derived`` shares tables that a job has already built.
     """
-    d = Derived(spark, root)
+    d = derived or Derived(spark, root)
     forest = forecasting.forecast_with(d.forests, d.matrix, period).withColumn("model", F.lit("random_forest"))
     boosted = forecasting.forecast_with(forecasting.fit_boosted(d.matrix, d.params), d.matrix, period).withColumn(
         "model", F.lit("boosted_trees")
