@@ -100,3 +100,38 @@ def test_streams_equal_batch_across_a_restart(spark, scratch):
     a = batch.select(cols).toPandas().sort_values("slot").reset_index(drop=True)
     b = live.select(cols).toPandas().sort_values("slot").reset_index(drop=True)
     pd.testing.assert_frame_equal(a, b, check_dtype=False)
+
+
+# Made-up failures over several landing files; the first holds a line dated far in the future.
+DAILY_FAILURES = [
+    [
+        ("x_2026070110.cdr", 1, "2099-01-01 00:00:00;10;0600000009;PASS_A;;1;No balance;155;f0"),
+        ("x_2026070110.cdr", 2, "2026-07-01 10:01:00;10;0600000001;PASS_A;;1;No balance;155;f1"),
+    ],
+    [
+        ("x_2026070210.cdr", 1, "2026-07-01 10:01:00;10;0600000001;PASS_A;;1;No balance;155;f1"),
+        ("x_2026070210.cdr", 2, "2026-07-01 10:02:00;10;0600000001;PASS_A;;1;No balance;155;f2"),
+        ("x_2026070210.cdr", 3, "2026-07-02 10:01:00;10;0600000002;PASS_A;;2;Timeout;155;f3"),
+    ],
+    [("x_2026070310.cdr", 1, "2026-07-03 10:01:00;10;0600000003;PASS_A;;1;No balance;155;f4")],
+]
+
+
+def test_live_failures_lose_nothing_after_a_future_dated_line(spark, scratch):
+    schema = "source_file string, line_no long, line string"
+    catalogue = spark.createDataFrame([("PASS_A", "Pass A")], "offer string, offer_name string")
+    codes = spark.createDataFrame([(1, "Insufficient balance"), (2, "Timeout")], "result_code long, description string")
+    for day, lines in enumerate(DAILY_FAILURES):
+        spark.createDataFrame(lines, schema).coalesce(1).write.parquet(f"{scratch}/landing/day{day}")
+        query = cdr_stream.start_slot_failures(
+            spark, f"{scratch}/landing/*", catalogue, codes, "test-key", f"{scratch}/sink", f"{scratch}/ck"
+        )
+        states = [state.operatorName for step in query.recentProgress for state in step.stateOperators]
+        assert set(states) == {"dedupeWithinWatermark"}  # no counts are held in state
+    got = {str(r.slot): (r.failures_in_slot, r.impacted_subscribers, r.retrying_subscribers) for r in cdr_stream.slot_failures_table(spark, f"{scratch}/sink").collect()}
+    assert got == {
+        "2099-01-01 00:00:00": (1, 1, 0),
+        "2026-07-01 10:00:00": (2, 1, 1),
+        "2026-07-02 10:00:00": (1, 1, 0),
+        "2026-07-03 10:00:00": (1, 1, 0),
+    }
