@@ -216,19 +216,26 @@ def subscriber_impact_run(spark: SparkSession, root: str, as_of: dt.datetime | N
 # ---------------------------------------------------------------- alerts and forecasts
 
 
-def alert_documents(d: Derived, retro: DataFrame, blind: DataFrame) -> DataFrame:
-    """Alerts of both periods, tagged, range-flagged and marked active."""
-    r = retro.withColumn("period", F.lit(C.RETROSPECTIVE)).withColumn("alert_type", F.lit(None).cast("string"))
-    b = blind.withColumn("period", F.lit(C.BLIND_TEST))
-    both = r.unionByName(b, allowMissingColumns=True)
-    flags = d.ranges(C.RETROSPECTIVE).withColumn("period", F.lit(C.RETROSPECTIVE)).unionByName(
-        d.ranges(C.BLIND_TEST).withColumn("period", F.lit(C.BLIND_TEST))
-    )
-    both = both.join(
-        flags.select("slot", "period", F.col("revenue_out_of_range").alias("out_of_range")), ["slot", "period"], "left"
-    ).withColumn("alert_status", F.lit("active"))
+def alert_documents(d: Derived, found: dict[str, DataFrame]) -> DataFrame:
+    """Alerts of each period, tagged, range-flagged and marked active."""
     types = {k: v for k, v in serving.ALERT_TYPES.items() if k != "alert_id"}
-    return serving.cast_to(serving.nan_to_null(both), types)
+    out = None
+    for period, rows in found.items():
+        flags = d.ranges(period).select("slot", F.col("revenue_out_of_range").alias("out_of_range"))
+        tagged = rows.join(flags, "slot", "left").withColumn("period", F.lit(period)).withColumn("alert_status", F.lit("active"))
+        part = serving.cast_to(serving.nan_to_null(tagged), types)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def publish_alerts(spark: SparkSession, docs: DataFrame) -> None:
+    """Merge alerts into the one alert table of all jobs; a status that people set stays."""
+    serving.write_upsert(spark, table_path(spark, "serve_alerts"), docs)
+
+
+def publish_period(spark: SparkSession, table: str, period: str, rows: DataFrame) -> None:
+    """Replace one evaluation period's part of a serving table that holds both."""
+    serving.publish_snapshot(rows, f"{table_path(spark, table)}/run={period}")
 
 
 def serve_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -236,8 +243,8 @@ def serve_alerts(spark: SparkSession, root: str) -> DataFrame:
     d = Derived(spark, root, reuse_clean=True)
     retro = alerts.revenue_alerts(d.standin(C.RETROSPECTIVE), d.impact, d.slot_causes, d.params)
     blind = alerts.dual_signal_alerts(d.standin(C.BLIND_TEST), d.slot_causes, d.params)
-    docs = stage(alert_documents(d, retro, blind), new_run_dir(spark, "alert_batch"))
-    serving.write_upsert(spark, table_path(spark, "serve_alerts"), docs)
+    docs = stage(alert_documents(d, {C.RETROSPECTIVE: retro, C.BLIND_TEST: blind}), new_run_dir(spark, "alert_batch"))
+    publish_alerts(spark, docs)
     return docs
 
 
@@ -290,41 +297,40 @@ def serve_explanations(spark: SparkSession, root: str) -> DataFrame:
     return serving.publish_snapshot(explanation_documents(importance, drivers), table_path(spark, "serve_explanations"))
 
 
-def _forest_report(spark: SparkSession, d: Derived, period: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    dev = d.forest_forecasts(period)
-    rng = d.ranges(period)
-    summ = alerts.incident_summary(dev, rng, d.summary, d.params)
+def _forest_report(spark: SparkSession, root: str, period: str, params: Params) -> DataFrame:
+    """The report of one period; every stage is written and read back by the next."""
+    out = new_run_dir(spark, "incident_report")
+    d = Derived(spark, root, params=params, reuse_clean=True)
+    dev = stage(d.forest_forecasts(period), f"{out}/forecasts")
+    rng = stage(d.ranges(period), f"{out}/out_of_range")
+    summ = stage(alerts.incident_summary(dev, rng, d.summary, d.params), f"{out}/summary")
     shap = explain.shap_values(spark, {"revenue": d.forests["revenue"]}, d.matrix, C.CALIBRATION, d.model_dir("forests"))
     top = explain.feature_importance(shap).filter(F.col("rank") == 1)
-    text = report.incident_report(summ, report.alert_lines(dev, rng, d.params), top)
-    return dev, summ, text
+    return stage(report.incident_report(summ, report.alert_lines(dev, rng, d.params), top), f"{out}/report")
 
 
-def serve_report(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+def serve_report(
+    spark: SparkSession, root: str, as_of: dt.datetime | None = None, params: Params = Params()
+) -> DataFrame:
     """Publish the incident report text stamped with its generation time."""
-    text = _forest_report(spark, Derived(spark, root), C.RETROSPECTIVE)[2]
+    text = _forest_report(spark, root, C.RETROSPECTIVE, params)
     as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     doc = text.select(F.lit(str(as_of)).cast("timestamp").alias("generated_at"), "text")
     return serving.publish_snapshot(doc, table_path(spark, "serve_report"))
 
 
-def incident_report_run(spark: SparkSession, root: str) -> DataFrame:
+def incident_report_run(spark: SparkSession, root: str, params: Params = Params()) -> DataFrame:
     """Raw lines to the incident report: forecasts, range checks, explanations,
     alerts and summary rendered as one text; every stage is written."""
-    out = new_run_dir(spark, "incident_report")
-    d = Derived(spark, root)
-    dev, summ, text = _forest_report(spark, d, C.RETROSPECTIVE)
-    stage(dev, f"{out}/forecasts")
-    stage(summ, f"{out}/summary")
-    return stage(text, f"{out}/report")
+    return _forest_report(spark, root, C.RETROSPECTIVE, params)
 
 
-def forecast_alert_run(spark: SparkSession, root: str) -> DataFrame:
+def forecast_alert_run(spark: SparkSession, root: str, params: Params = Params()) -> DataFrame:
     """Whole forecast job on the known incident: slot series, features, forests,
     range checks, explanations, revenue alerts and the report, published for
     serving. Returns the revenue alerts."""
     out = new_run_dir(spark, "forecast_alert")
-    d = Derived(spark, root, reuse_clean=True)
+    d = Derived(spark, root, params=params, reuse_clean=True)
     stage(d.slot_series, f"{out}/slot_series")
     log_summary("periods", stage(series.period_report(d.split), f"{out}/periods"))
     dev = stage(d.forest_forecasts(C.RETROSPECTIVE), f"{out}/forecasts")
@@ -343,29 +349,31 @@ def forecast_alert_run(spark: SparkSession, root: str) -> DataFrame:
     summ = alerts.incident_summary(dev, rng, d.summary, d.params)
     top = importance.filter((F.col("target") == "revenue") & (F.col("rank") == 1))
     text = stage(report.incident_report(summ, report.alert_lines(dev, rng, d.params), top), f"{out}/report")
-    serving.publish_snapshot(dev.join(rng, "slot", "left").withColumn("period", F.lit(C.RETROSPECTIVE)), table_path(spark, "forecasts_published"))
-    serving.publish_snapshot(explanation_documents(importance, {C.RETROSPECTIVE: drivers}), table_path(spark, "explanations_published"))
+    publish_period(spark, "published_forecasts", C.RETROSPECTIVE, dev.join(rng, "slot", "left"))
+    publish_period(spark, "published_explanations", C.RETROSPECTIVE, explanation_documents(importance, {C.RETROSPECTIVE: drivers}))
     serving.publish_snapshot(text.select(F.current_timestamp().alias("generated_at"), "text"), table_path(spark, "report_published"))
-    empty_blind = retro.limit(0).withColumn("alert_type", F.lit(None).cast("string"))
-    docs = alert_documents(d, retro, empty_blind.drop("impacted_subscribers", "retrying_subscribers"))
-    serving.write_upsert(spark, table_path(spark, "alerts_published"), docs)
+    publish_alerts(spark, alert_documents(d, {C.RETROSPECTIVE: retro}))
     return retro
 
 
-def blind_test_run(spark: SparkSession, root: str) -> DataFrame:
+def blind_test_run(spark: SparkSession, root: str, params: Params = Params()) -> DataFrame:
     """Blind-test job: forests refitted on calibration forecast the period after the
-    cutoff, which is range-checked, explained and alerted on both signals."""
+    cutoff, which is range-checked, explained and alerted on both signals. Forecasts,
+    explanations and alerts are published beside those of the known incident."""
     out = new_run_dir(spark, "blind_test")
-    d = Derived(spark, root, reuse_clean=True)
+    d = Derived(spark, root, params=params, reuse_clean=True)
     dev = stage(d.forest_forecasts(C.BLIND_TEST), f"{out}/forecasts")
-    stage(d.ranges(C.BLIND_TEST), f"{out}/out_of_range")
+    rng = stage(d.ranges(C.BLIND_TEST), f"{out}/out_of_range")
     drivers = explain.top_drivers(
         explain.shap_values(spark, {"revenue": d.forests["revenue"]}, d.matrix, C.BLIND_TEST, d.model_dir("forests")),
         d.matrix.filter(F.col("period") == C.BLIND_TEST),
     )
-    stage(drivers, f"{out}/top_drivers")
+    drivers = stage(drivers, f"{out}/top_drivers")
     dual = stage(alerts.dual_signal_alerts(dev, d.slot_causes, d.params), f"{out}/dual_signal_alerts")
     log_summary("alerts per type", stage(alerts.alert_type_counts(dual), f"{out}/alert_counts"))
+    publish_period(spark, "published_forecasts", C.BLIND_TEST, dev.join(rng, "slot", "left"))
+    publish_period(spark, "published_explanations", C.BLIND_TEST, drivers)
+    publish_alerts(spark, alert_documents(d, {C.BLIND_TEST: dual}))
     return dual
 
 
