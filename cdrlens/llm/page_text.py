@@ -8,7 +8,9 @@ line between blocks, markers for list items and table cells aligned in columns.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html import unescape
 from itertools import zip_longest
 
@@ -23,6 +25,9 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre search section summary table ul".split()
 )
+# Elements inside these follow XML rules, so "/>" closes them; inside those of the second group, HTML's rules hold again.
+FOREIGN = frozenset("svg math".split())
+EMBEDDING = frozenset("foreignobject desc mi mo mn ms mtext".split())
 SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 # An opening tag ends the open elements of its row, up to an element named after the bar.
 CLOSED_BY = {
@@ -42,6 +47,7 @@ CLOSED_BY = {tag: (frozenset(ends.split()), frozenset(limit.split())) for tag, (
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -58,44 +64,71 @@ class Node:
         self.start = int(number[1]) if number else 1
 
 
+class OpenElements:
+    """The open elements from the root inwards, and the places of each tag name among them.
+
+    The root has place 0, is never closed and stands for "none" in what the searches return.
+    """
+
+    def __init__(self, root: Node) -> None:
+        self._nodes = [root]
+        self._places: defaultdict[str, list[int]] = defaultdict(list)
+
+    @property
+    def current(self) -> Node:
+        return self._nodes[-1]
+
+    def push(self, node: Node) -> None:
+        self._places[node.tag].append(len(self._nodes))
+        self._nodes.append(node)
+
+    def innermost(self, tags: Iterable[str]) -> int:
+        return max((self._places[tag][-1] for tag in tags if self._places.get(tag)), default=0)
+
+    def outermost(self, tags: Iterable[str], inside: int) -> int:
+        """The first place after ``inside`` that holds one of the tags."""
+        found = [places[bisect_right(places, inside)] for tag in tags if (places := self._places.get(tag)) and places[-1] > inside]
+        return min(found, default=0)
+
+    def close(self, place: int) -> None:
+        """Close the element at a place and all inside it."""
+        while place and len(self._nodes) > place:
+            self._places[self._nodes.pop().tag].pop()
+
+
 def parse(html: str) -> Node:
     """The element tree of a page; any text gives a tree."""
     root = Node("html")
-    stack, at = [root], 0
+    opened, at = OpenElements(root), 0
     while token := TOKEN.search(html, at):
         if token.start() > at:
-            stack[-1].children.append(unescape(html[at : token.start()]))
+            opened.current.children.append(unescape(html[at : token.start()]))
         at = token.end()
         if not token[2]:
             continue
         tag = token[2].lower()
         if token[1]:
-            depth = next((k for k in range(len(stack) - 1, max(0, len(stack) - 500), -1) if stack[k].tag == tag), 0)
-            if depth:
-                del stack[depth:]
+            opened.close(opened.innermost((tag,)))
             continue
         ends, limits = CLOSED_BY.get(tag, ((), ()))
-        if ends:
-            cut = 0
-            for k in range(len(stack) - 1, max(0, len(stack) - 500), -1):
-                if stack[k].tag in limits:
-                    break
-                if stack[k].tag in ends:
-                    cut = k
-            if cut:
-                del stack[cut:]
+        if opened.innermost(ends):
+            opened.close(opened.outermost(ends, inside=opened.innermost(limits)))
         if tag == "html":
             continue
         node = Node(tag, token[3])
-        stack[-1].children.append(node)
+        opened.current.children.append(node)
+        # A slash at the end of an unquoted value belongs to the value.
+        if token[3].endswith("/") and ATTRIBUTE.sub("", token[3]).endswith("/"):
+            if tag in FOREIGN or opened.innermost(FOREIGN) > opened.innermost(EMBEDDING):
+                continue
         if tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
             node.children.append(html[at : close.start() if close else len(html)])
             at = close.end() if close else len(html)
         elif tag not in VOID:
-            stack.append(node)
+            opened.push(node)
     if at < len(html):
-        stack[-1].children.append(unescape(html[at:]))
+        opened.current.children.append(unescape(html[at:]))
     return root
 
 
