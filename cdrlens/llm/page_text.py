@@ -46,11 +46,32 @@ CLOSED_BY = {
 CLOSED_BY = {tag: (frozenset(ends.split()), frozenset(limit.split())) for tag, (ends, limit) in CLOSED_BY.items()}
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
+# A declaration of a style ends at a semicolon outside strings and brackets; what is left open ends with the style.
+STRING = r"""(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))"""
+DECLARATION = re.compile(rf"""(?<![-\w])([-\w]++)\s*+:((?:[^;"'(]|{STRING}|\((?:[^)"']|{STRING})*+(?:\)|\Z))*+)""")
+COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
+def read_attributes(text: str) -> dict[str, str]:
+    """Values by lower-case name; of a repeated attribute the first one counts."""
+    found: dict[str, str] = {}
+    for name, value in ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), unescape(value[1:-1] if value[:1] in ("'", '"') else value))
+    return found
+
+
+def style_hides(style: str) -> bool:
+    """Whether the declarations in force keep an element from being seen."""
+    force: dict[str, tuple[bool, str]] = {}
+    for name, value in DECLARATION.findall(COMMENT.sub(" ", style)):
+        value, mark, _ = value.lower().partition("!")
+        if bool(mark) >= force.get(name.lower(), (False, ""))[0]:
+            force[name.lower()] = bool(mark), value.strip()
+    return force.get("display", (False, ""))[1] == "none" or force.get("visibility", (False, ""))[1] == "hidden"
+
+
 class Node:
     """An element with its children, which are nodes and texts."""
 
@@ -59,8 +80,9 @@ class Node:
     def __init__(self, tag: str, attributes: str = "") -> None:
         self.tag = tag
         self.children: list[Node | str] = []
-        self.hidden = tag in UNSEEN or bool(attributes and HIDDEN.search(attributes))
-        number = re.search(r"\bstart\s*=\s*[\"']?(\d{1,9})", attributes) if tag == "ol" else None
+        found = read_attributes(attributes) if attributes else {}
+        self.hidden = tag in UNSEEN or "hidden" in found or ("style" in found and style_hides(found["style"]))
+        number = re.match(r"\s*(\d{1,9})", found.get("start", "")) if tag == "ol" else None
         self.start = int(number[1]) if number else 1
 
 
