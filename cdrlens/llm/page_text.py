@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noframes iframe xmp".split())
 UNSEEN = frozenset("head script style template noscript title iframe noframes object audio video canvas datalist select svg".split())
+# All that may stand in a head; anything else ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre search section summary table ul".split()
@@ -112,6 +114,16 @@ class OpenElements:
         found = [places[bisect_right(places, inside)] for tag in tags if (places := self._places.get(tag)) and places[-1] > inside]
         return min(found, default=0)
 
+    def end_head(self) -> None:
+        """Close the head if it is the current element."""
+        if self.current.tag == "head":
+            self.close(len(self._nodes) - 1)
+
+    def add_text(self, text: str) -> None:
+        if text.strip(" \t\n\r\f"):
+            self.end_head()
+        self.current.children.append(text)
+
     def close(self, place: int) -> None:
         """Close the element at a place and all inside it."""
         while place and len(self._nodes) > place:
@@ -124,7 +136,7 @@ def parse(html: str) -> Node:
     opened, at = OpenElements(root), 0
     while token := TOKEN.search(html, at):
         if token.start() > at:
-            opened.current.children.append(unescape(html[at : token.start()]))
+            opened.add_text(unescape(html[at : token.start()]))
         at = token.end()
         if not token[2]:
             continue
@@ -137,6 +149,8 @@ def parse(html: str) -> Node:
             opened.close(opened.outermost(ends, inside=opened.innermost(limits)))
         if tag == "html":
             continue
+        if tag not in IN_HEAD:
+            opened.end_head()
         node = Node(tag, token[3])
         opened.current.children.append(node)
         # A slash at the end of an unquoted value belongs to the value.
@@ -150,7 +164,7 @@ def parse(html: str) -> Node:
         elif tag not in VOID:
             opened.push(node)
     if at < len(html):
-        opened.current.children.append(unescape(html[at:]))
+        opened.add_text(unescape(html[at:]))
     return root
 
 
