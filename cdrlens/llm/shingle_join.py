@@ -8,7 +8,7 @@ shingle by shingle.
 The points are first dealt into cells so that many tasks can share the work. Two similar
 documents differ in few shingles; with more groups than that, at least one group holds the same
 shingles in both, and its content names a cell that both are in. Each cell's members are first
-compared with one of them; only cells that still hold unconnected documents are searched with
+compared with one of them, by their points and then by shingles; only cells that still hold unconnected documents are searched with
 the tree. Equal shingle sets count as one document throughout.
 """
 
@@ -181,10 +181,29 @@ def _set_batches(words: int):
     return run
 
 
+def near_points(a: list[bytes], b: list[bytes], percent: int) -> np.ndarray:
+    """Whether the summed minima of two sets' counts reach the overlap that similarity needs, for each pair."""
+
+    def points(side: list[bytes]) -> np.ndarray:
+        owner = np.repeat(np.arange(len(side)), [len(x) // 8 for x in side])
+        group = (np.frombuffer(b"".join(side), np.uint64) % np.uint64(COUNT_GROUPS)).astype(np.int64)
+        return np.bincount(owner * COUNT_GROUPS + group, minlength=len(side) * COUNT_GROUPS).reshape(-1, COUNT_GROUPS)
+
+    left, right = points(a), points(b)
+    return (100 + percent) * np.minimum(left, right).sum(axis=1) >= percent * (left.sum(axis=1) + right.sum(axis=1))
+
+
 def _compare(percent: int):
-    """The pairs whose shingle sets are similar enough."""
+    """The pairs whose shingle sets are similar enough; only pairs of near points are compared by shingles."""
 
     def links(a: list[bytes], b: list[bytes]) -> np.ndarray:
+        good = near_points(a, b, percent)
+        rows = np.flatnonzero(good)
+        if len(rows):
+            good[rows] = similar([a[k] for k in rows], [b[k] for k in rows])
+        return good
+
+    def similar(a: list[bytes], b: list[bytes]) -> np.ndarray:
         size_a, size_b = (np.array([len(x) // 8 for x in side]) for side in (a, b))
         pair = np.concatenate([np.repeat(np.arange(len(a)), size_a), np.repeat(np.arange(len(b)), size_b)])
         order = np.lexsort((np.frombuffer(b"".join([*a, *b]), np.uint64), pair))
