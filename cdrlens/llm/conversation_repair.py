@@ -60,6 +60,24 @@ def _steps() -> list[tuple[int, str, int, int]]:
 STEPS = _steps()
 
 
+def _allowed(fault: str | None, place: int | None) -> list[tuple]:
+    """The steps open to a turn with this fault whose own role leads to ``place``, with their full cost."""
+    found = []
+    for number, (before, edits, after, cost) in enumerate(STEPS):
+        if edits[-1] == DELETE:
+            found.append((before, after, cost, edits, number))
+        elif fault not in ("blank", "duplicate") and (edits[-1] == REROLE or after == place):
+            found.append((before, after, cost + (TRUNCATED_COST if fault else 0), edits, number))
+    return found
+
+
+ALLOWED = {
+    (fault, initial): _allowed(fault, INITIAL.get(initial))
+    for fault in ("blank", "duplicate", "truncated", None)
+    for initial in ("s", "u", "a", None)
+}
+
+
 class TurnPath:
     """The cheapest edits of one conversation up to the present turn, for each place.
 
@@ -76,19 +94,14 @@ class TurnPath:
         self._count = 0
 
     def add(self, turn: tuple, role: str, fault: str | None) -> None:
-        initial = INITIAL.get(role[:1])
+        initial = role[:1] if role[:1] in INITIAL else None
         ways: dict[int, tuple] = {}
-        for number, (before, edits, after, cost) in enumerate(STEPS):
-            if before not in self._best:
-                continue
-            deleted = edits[-1] == DELETE
-            if not deleted and (fault in ("blank", "duplicate") or (edits[-1] == KEEP and after != initial)):
-                continue
-            so_far, rank = self._best[before]
-            cost += so_far + (TRUNCATED_COST if fault == "truncated" and not deleted else 0)
-            way = (cost, rank, edits, number)
-            if after not in ways or way < ways[after]:
-                ways[after] = way
+        for before, after, cost, edits, number in ALLOWED[fault, initial]:
+            if before in self._best:
+                so_far, rank = self._best[before]
+                way = (cost + so_far, rank, edits, number)
+                if after not in ways or way < ways[after]:
+                    ways[after] = way
         order = {way: rank for rank, way in enumerate(sorted(set(w[1:3] for w in ways.values())))}
         self._best = {place: (way[0], order[way[1:3]]) for place, way in ways.items()}
         self._steps.write(bytes(ways[place][3] if place in ways else 0 for place in range(4)))

@@ -21,7 +21,7 @@ from cdrlens.llm.components import keep
 
 LETTERS = r"[A-Za-zÀ-ÿ]+"
 COUNTED = 32
-BLOCK_WORDS = 512
+WORDS_PER_BLOCK = 4096
 PART_WORDS = 2048
 PRODUCT_CELLS = 4_000_000
 
@@ -114,20 +114,21 @@ def _search_block(table: pa.Table) -> pa.Table:
 
 
 def _blocks(words: DataFrame) -> DataFrame:
-    """Words in the blocks of their halves, as the shorter and as the longer word of a pair."""
+    """Words in the blocks of their halves, as the shorter and as the longer word of a pair.
+
+    Every length has as many blocks; each gets the words of two lengths, a few hundred as a rule.
+    """
+    blocks = F.lit(1 + words.count() // WORDS_PER_BLOCK)
     length = F.length("word")
     placed = words.select("word", "n", F.explode(F.array(length, length - 1)).alias("size"))
-    blocks = placed.groupBy("size").agg(F.ceil(F.count("*") / BLOCK_WORDS).alias("blocks"))
     half = F.floor(F.col("size") / 2).cast("int")
     second = F.substring("word", length - F.col("size") + half + 1, F.col("size") - half)
     halves = F.array(
         F.struct(F.lit(True).alias("first_half"), F.substring("word", F.lit(1), half).alias("text")),
         F.struct(F.lit(False).alias("first_half"), second.alias("text")),
     )
-    return (
-        placed.join(blocks, "size")
-        .withColumn("half", F.explode(halves))
-        .select("word", "n", "size", "half.first_half", F.pmod(F.xxhash64("half.text"), F.col("blocks")).alias("block"))
+    return placed.withColumn("half", F.explode(halves)).select(
+        "word", "n", "size", "half.first_half", F.pmod(F.xxhash64("half.text"), blocks).alias("block")
     )
 
 
