@@ -8,8 +8,9 @@ shingle by shingle.
 The points are first dealt into cells so that many tasks can share the work. Two similar
 documents differ in few shingles; with more groups than that, at least one group holds the same
 shingles in both, and its content names a cell that both are in. Each cell's members are first
-compared with one of them, by their points and then by shingles; only cells that still hold unconnected documents are searched with
-the tree. Equal shingle sets count as one document throughout.
+compared with one of them by their points. What the two share in all their cells often proves them
+similar; if not, their shingles are compared. Only cells that still hold unconnected documents are
+searched with the tree. Equal shingle sets count as one document throughout.
 """
 
 from __future__ import annotations
@@ -37,7 +38,11 @@ from cdrlens.llm.text_arrays import (
 COUNT_GROUPS = 64
 LEAF = 32
 BLOCK = 4096
+BLOCK_SHINGLES = 8_000_000
 PAIR_SHINGLES = 2_000_000
+# The low bits of a cell key: its size band, and how many shingles name it.
+BAND_BITS = 7
+HELD_BITS = 12
 
 
 def size_bands() -> np.ndarray:
@@ -73,8 +78,23 @@ def set_names(owner: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     return mix(sums).view(np.int64)
 
 
+def set_points(owner: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """How many shingles each set has in each group, one row per set."""
+    place = owner * COUNT_GROUPS + (values % np.uint64(COUNT_GROUPS)).astype(np.int64)
+    return np.bincount(place, minlength=count * COUNT_GROUPS).astype(np.uint32).reshape(count, COUNT_GROUPS)
+
+
+def near_points(left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the summed minima of two sets' counts reach the overlap that similarity needs, for each row."""
+    total = left.sum(axis=1, dtype=np.int64) + right.sum(axis=1, dtype=np.int64)
+    return (100 + percent) * np.minimum(left, right).sum(axis=1, dtype=np.int64) >= percent * total
+
+
 def cells(owner: np.ndarray, values: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Text numbers and cell keys; texts of ``percent`` or more similarity share a cell."""
+    """Text numbers and cell keys; texts of ``percent`` or more similarity share a cell.
+
+    A key is a hash of a group's shingles, with the size band and their number in its low bits.
+    """
     tops = size_bands()
     upper = np.searchsorted(tops, sizes)
     lower = np.searchsorted(tops, -(-sizes * percent // 100))
@@ -98,7 +118,9 @@ def cells(owner: np.ndarray, values: np.ndarray, sizes: np.ndarray, percent: int
         kept = (counts > 0) | (filled <= differ)[holder]
         label = (band[holder].astype(np.uint64) << np.uint64(40)) + number.astype(np.uint64)
         texts.append(holder[kept])
-        keys.append(mix(sums + mix(label))[kept])
+        known = band[holder] << HELD_BITS | np.minimum(counts, (1 << HELD_BITS) - 1)
+        name = mix(sums + mix(label)) >> np.uint64(BAND_BITS + HELD_BITS) << np.uint64(BAND_BITS + HELD_BITS)
+        keys.append((name | known.astype(np.uint64))[kept])
     return np.concatenate(texts), np.concatenate(keys).view(np.int64)
 
 
@@ -109,7 +131,8 @@ def _name_batches(words: int):
             for part in slices(batch, "text"):
                 owner, values, sizes = sets(part.column("text"))
                 names = pa.array(set_names(owner, values, part.num_rows), mask=sizes == 0)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes), names], ["doc_id", "size", "name"])
+                points = pa.array([row.tobytes() for row in set_points(owner, values, part.num_rows)], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes), names, points], ["doc_id", "size", "name", "point"])
 
     return run
 
@@ -161,7 +184,7 @@ def _shared_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _set_batches(words: int):
-    """The shingles of each set, in full and cut to 32 bits."""
+    """The shingles of each set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = ShingleSets(words)
@@ -169,39 +192,32 @@ def _set_batches(words: int):
             for part in slices(batch, "text"):
                 owner, values, sizes = sets(part.column("text"))
                 cuts = np.concatenate([[0], np.cumsum(sizes)])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("name"),
-                        pa.array([values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()),
-                        pa.array([values[a:b].astype(np.uint32).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()),
-                    ],
-                    ["name", "shingles", "brief"],
-                )
+                found = pa.array([values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("name"), found], ["name", "shingles"])
 
     return run
 
 
-def near_points(a: list[bytes], b: list[bytes], percent: int) -> np.ndarray:
-    """Whether the summed minima of two sets' counts reach the overlap that similarity needs, for each pair."""
+def _judge_pairs(percent: int):
+    """Drop pairs whose points are too far apart; mark those that share enough in their cells."""
 
-    def points(side: list[bytes]) -> np.ndarray:
-        owner = np.repeat(np.arange(len(side)), [len(x) // 8 for x in side])
-        group = (np.frombuffer(b"".join(side), np.uint64) % np.uint64(COUNT_GROUPS)).astype(np.int64)
-        return np.bincount(owner * COUNT_GROUPS + group, minlength=len(side) * COUNT_GROUPS).reshape(-1, COUNT_GROUPS)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (
+                np.frombuffer(b"".join(batch.column(side).to_pylist()), np.uint32).reshape(-1, COUNT_GROUPS)
+                for side in ("left", "right")
+            )
+            near = near_points(left, right, percent)
+            total = left.sum(axis=1, dtype=np.int64) + right.sum(axis=1, dtype=np.int64)
+            sure = (100 + percent) * batch.column("common").to_numpy() >= percent * total
+            found = [batch.column("a"), batch.column("b"), pa.array(sure)]
+            yield pa.RecordBatch.from_arrays(found, ["a", "b", "sure"]).filter(pa.array(near))
 
-    left, right = points(a), points(b)
-    return (100 + percent) * np.minimum(left, right).sum(axis=1) >= percent * (left.sum(axis=1) + right.sum(axis=1))
+    return run
 
 
 def _compare(percent: int):
-    """The pairs whose shingle sets are similar enough; only pairs of near points are compared by shingles."""
-
-    def links(a: list[bytes], b: list[bytes]) -> np.ndarray:
-        good = near_points(a, b, percent)
-        rows = np.flatnonzero(good)
-        if len(rows):
-            good[rows] = similar([a[k] for k in rows], [b[k] for k in rows])
-        return good
+    """The pairs whose shingle sets are similar enough."""
 
     def similar(a: list[bytes], b: list[bytes]) -> np.ndarray:
         size_a, size_b = (np.array([len(x) // 8 for x in side]) for side in (a, b))
@@ -216,7 +232,7 @@ def _compare(percent: int):
         for batch in batches:
             left, right = batch.column("left").to_pylist(), batch.column("right").to_pylist()
             ends = np.cumsum([len(x) + len(y) for x, y in zip(left, right, strict=True)]) // (8 * PAIR_SHINGLES)
-            good = [links(left[p[0] : p[-1] + 1], right[p[0] : p[-1] + 1]) for p in np.split(np.arange(len(ends)), np.flatnonzero(np.diff(ends)) + 1) if len(p)]
+            good = [similar(left[p[0] : p[-1] + 1], right[p[0] : p[-1] + 1]) for p in np.split(np.arange(len(ends)), np.flatnonzero(np.diff(ends)) + 1) if len(p)]
             if good:
                 rows = pa.array(np.flatnonzero(np.concatenate(good)))
                 yield pa.RecordBatch.from_arrays([batch.column("a").take(rows), batch.column("b").take(rows)], ["a", "b"])
@@ -224,12 +240,6 @@ def _compare(percent: int):
     return run
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    right = sets.select(F.col("name").alias("b"), F.col("shingles").alias("right"))
-    left = sets.select(F.col("name").alias("a"), F.col("shingles").alias("left"))
-    return pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right").mapInArrow(_compare(percent), "a long, b long")
-
-
 def box_tree_pairs(values: np.ndarray, sizes: np.ndarray, groups: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Similar pairs that connect sets of different ``groups``, judged by 32-bit shingles.
 
@@ -279,9 +289,9 @@ def box_tree_pairs(values: np.ndarray, sizes: np.ndarray, groups: np.ndarray, pe
 
 def _search_cells(percent: int):
     def search(table):
-        names, briefs = table["name"].to_numpy(), table["brief"].to_pylist()
-        sizes = np.array([len(brief) // 4 for brief in briefs])
-        values = np.frombuffer(b"".join(briefs), np.uint32).astype(np.int64)
+        names, sets = table["name"].to_numpy(), table["shingles"].to_pylist()
+        sizes = np.array([len(one) // 8 for one in sets])
+        values = np.frombuffer(b"".join(sets), np.uint64).astype(np.uint32).astype(np.int64)
         a, b = box_tree_pairs(values, sizes, table["root"].to_numpy(), percent)
         pairs = np.unique(np.stack([np.minimum(names[a], names[b]), np.maximum(names[a], names[b])], 1), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
@@ -289,22 +299,68 @@ def _search_cells(percent: int):
     return search
 
 
-def _open_pairs(members: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs that may be similar among the cell members not yet connected with each other."""
-    placed = members.join(roots, members["name"] == roots["node"], "left").select("cell", "name", F.coalesce("root", "name").alias("root"))
-    mixed = placed.groupBy("cell").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"), F.sum(F.hash("name").cast("long")).alias("who"))
-    # Cells with the same members are searched once; large ones in pairs of blocks.
-    mixed = mixed.where("low <> high").groupBy("who", "low", "high", "n").agg(F.min("cell").alias("cell"))
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int")
-    dealt = (
-        placed.join(mixed.select("cell", blocks.alias("blocks")), "cell")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "name", "root")
-    )
-    pointed = dealt.join(sets.select("name", "brief"), "name")
-    return pointed.groupBy("cell", "i", "j").applyInArrow(_search_cells(percent), "a long, b long").distinct()
+class Corpus:
+    """The distinct shingle sets of a table of documents, and ways to compare them."""
+
+    def __init__(self, docs: DataFrame, words: int, percent: int) -> None:
+        self._docs, self._words, self._percent = docs, words, percent
+        self.named = keep(docs.mapInArrow(_name_batches(words), "doc_id long, size long, name long, point binary"))
+        same = self.named.where("name is not null").groupBy("name")
+        self.unique = keep(same.agg(F.min("doc_id").alias("first"), F.first("point").alias("point")))
+
+    def members(self) -> DataFrame:
+        """``cell, lead, name`` of every cell with two sets or more; ``lead`` is one of them."""
+        placed = self._docs.select("text").mapInArrow(_cell_batches(self._words, self._percent), "cell long, name long")
+        placed = placed.repartition("cell").sortWithinPartitions("cell", "name")
+        return keep(placed.mapInArrow(_shared_cells, "cell long, lead long, name long"))
+
+    def shingles(self, names: DataFrame) -> DataFrame:
+        """``name, shingles`` of the given sets. The ids are written first, so Spark knows their size
+        and broadcasts them if they are few; then no text is shuffled."""
+        wanted = keep(names.distinct().join(self.unique, "name").select("name", F.col("first").alias("doc_id")))
+        sets = self._docs.join(wanted, "doc_id").select("name", "text").mapInArrow(_set_batches(self._words), "name long, shingles binary")
+        return keep(sets)
+
+    def verified(self, pairs: DataFrame) -> DataFrame:
+        """The pairs ``a, b`` whose shingle sets are similar enough."""
+        pairs = keep(pairs.select("a", "b"))
+        sets = self.shingles(pairs.select(F.explode(F.array("a", "b")).alias("name")))
+        right = sets.select(F.col("name").alias("b"), F.col("shingles").alias("right"))
+        left = sets.select(F.col("name").alias("a"), F.col("shingles").alias("left"))
+        both = pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right")
+        return both.mapInArrow(_compare(self._percent), "a long, b long")
+
+    def lead_links(self, members: DataFrame) -> DataFrame:
+        """Links between each cell's lead and its other members."""
+        held, band = F.col("cell").bitwiseAND((1 << HELD_BITS) - 1), F.shiftright("cell", HELD_BITS).bitwiseAND((1 << BAND_BITS) - 1)
+        shared = members.where("lead <> name").groupBy(F.col("lead").alias("a"), F.col("name").alias("b"), band.alias("band"))
+        pairs = shared.agg(F.sum(held).alias("common")).groupBy("a", "b").agg(F.max("common").alias("common"))
+        right = self.unique.select(F.col("name").alias("b"), F.col("point").alias("right"))
+        left = self.unique.select(F.col("name").alias("a"), F.col("point").alias("left"))
+        pointed = pairs.join(right, "b").join(left, "a").select("a", "b", "common", "left", "right")
+        judged = keep(pointed.mapInArrow(_judge_pairs(self._percent), "a long, b long, sure boolean"))
+        return keep(judged.where("sure").select("a", "b").union(self.verified(judged.where("not sure"))))
+
+    def open_links(self, members: DataFrame, roots: DataFrame) -> DataFrame:
+        """Links among the cell members that ``roots`` does not connect yet."""
+        placed = members.join(roots, members["name"] == roots["node"], "left").select("cell", "name", F.coalesce("root", "name").alias("root"))
+        mixed = placed.groupBy("cell").agg(
+            F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("name")).alias("who")
+        )
+        # Cells with the same members are searched once; large ones in pairs of blocks.
+        mixed = mixed.where("low <> high").groupBy("who", "low", "high", "n").agg(F.min("cell").alias("cell"))
+        tops = F.array(*[F.lit(int(top)) for top in size_bands()])
+        band = F.shiftright("cell", HELD_BITS).bitwiseAND((1 << BAND_BITS) - 1).cast("int")
+        blocks = F.greatest(F.ceil(F.col("n") / BLOCK), F.ceil(F.col("n") * F.get(tops, band) / BLOCK_SHINGLES))
+        own = F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int")
+        dealt = keep(
+            placed.join(mixed.select("cell", F.least(blocks, "n").cast("int").alias("blocks")), "cell")
+            .withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "name", "root")
+        )
+        searched = dealt.join(self.shingles(dealt.select("name")), "name")
+        return self.verified(searched.groupBy("cell", "i", "j").applyInArrow(_search_cells(self._percent), "a long, b long").distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -313,26 +369,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     Documents are linked if their sets of distinct ``words``-word shingles have a Jaccard
     similarity of at least ``percent`` hundredths; ``component_id`` is the smallest id reachable
     over links. Words are parted by ASCII blanks, A-Z is lower-cased; a text with fewer words is
-    one shingle. Null and blank texts have no shingles and no links.
+    one shingle. Null and blank texts have no shingles and no links. Ids must be unique.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    named = keep(docs.mapInArrow(_name_batches(words), "doc_id long, size long, name long"))
-    unique = named.where("name is not null").groupBy("name").agg(F.min("doc_id").alias("first"))
-    in_cells = docs.select("text").mapInArrow(_cell_batches(words, percent), "cell long, name long")
-    members = keep(
-        in_cells.repartition("cell").sortWithinPartitions("cell", "name").mapInArrow(_shared_cells, "cell long, lead long, name long")
-    )
-    wanted = members.select("name").distinct().join(unique, "name").select("name", F.col("first").alias("doc_id"))
-    sets = keep(docs.join(wanted, "doc_id").select("name", "text").mapInArrow(_set_batches(words), "name long, shingles binary, brief binary").dropDuplicates(["name"]))
-    near_lead = members.where("lead <> name").select(F.col("lead").alias("a"), F.col("name").alias("b")).distinct()
-    links = keep(_verify(near_lead, sets, percent))
-    roots = connected_components(links)
-    more = keep(_verify(_open_pairs(members, sets, roots, percent), sets, percent))
+    corpus = Corpus(docs.select(F.col("doc_id").cast("long"), "text"), words, percent)
+    members = corpus.members()
+    links = corpus.lead_links(members)
+    more = keep(corpus.open_links(members, connected_components(links)))
     roots = connected_components(links.union(more))
-    placed = unique.join(roots, unique["name"] == roots["node"], "left").select("name", "first", F.coalesce("root", "name").alias("root"))
+    placed = corpus.unique.join(roots, corpus.unique["name"] == roots["node"], "left").select("name", "first", F.coalesce("root", "name").alias("root"))
     smallest = placed.groupBy("root").agg(F.min("first").alias("smallest"))
     component = placed.join(smallest, "root").select("name", "smallest")
-    return named.join(component, "name", "left").select(
+    return corpus.named.join(component, "name", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id")
     )
 
