@@ -10,7 +10,10 @@ documents differ in few shingles; with more groups than that, at least one group
 shingles in both, and its content names a cell that both are in. Each cell's members are first
 compared with one of them by their points. What the two share in all their cells often proves them
 similar; if not, their shingles are compared. Only cells that still hold unconnected documents are
-searched with the tree. Equal shingle sets count as one document throughout.
+searched further: small ones for pairs of near points, since one long document may lie in hundreds
+of them and its shingles should travel once for each pair; large ones with the tree and the
+shingles at hand, which keeps the number of pairs down. Equal shingle sets count as one document
+throughout.
 """
 
 from __future__ import annotations
@@ -37,6 +40,7 @@ from cdrlens.llm.text_arrays import (
 
 COUNT_GROUPS = 64
 LEAF = 32
+SMALL_CELL = 64
 BLOCK = 4096
 BLOCK_SHINGLES = 8_000_000
 PAIR_SHINGLES = 2_000_000
@@ -183,8 +187,8 @@ def _shared_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _set_batches(words: int):
-    """The shingles of each set."""
+def _set_batches(words: int, kind: type):
+    """The shingles of each set, as numbers of the given kind."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = ShingleSets(words)
@@ -192,7 +196,7 @@ def _set_batches(words: int):
             for part in slices(batch, "text"):
                 owner, values, sizes = sets(part.column("text"))
                 cuts = np.concatenate([[0], np.cumsum(sizes)])
-                found = pa.array([values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
+                found = pa.array([values[a:b].astype(kind).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("name"), found], ["name", "shingles"])
 
     return run
@@ -290,8 +294,8 @@ def box_tree_pairs(values: np.ndarray, sizes: np.ndarray, groups: np.ndarray, pe
 def _search_cells(percent: int):
     def search(table):
         names, sets = table["name"].to_numpy(), table["shingles"].to_pylist()
-        sizes = np.array([len(one) // 8 for one in sets])
-        values = np.frombuffer(b"".join(sets), np.uint64).astype(np.uint32).astype(np.int64)
+        sizes = np.array([len(one) // 4 for one in sets])
+        values = np.frombuffer(b"".join(sets), np.uint32).astype(np.int64)
         a, b = box_tree_pairs(values, sizes, table["root"].to_numpy(), percent)
         pairs = np.unique(np.stack([np.minimum(names[a], names[b]), np.maximum(names[a], names[b])], 1), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
@@ -299,6 +303,19 @@ def _search_cells(percent: int):
     return search
 
 
+def _search_small_cells(percent: int):
+    """The pairs of a small cell with near points that are not connected yet."""
+
+    def search(table):
+        names, roots = table["name"].to_numpy(), table["root"].to_numpy()
+        points = np.frombuffer(b"".join(table["point"].to_pylist()), np.uint32).reshape(-1, COUNT_GROUPS)
+        a, b = np.nonzero((roots[:, None] != roots[None, :]) & (names[:, None] < names[None, :]))
+        near = near_points(points[a], points[b], percent)
+        return pa.table({"a": names[a[near]], "b": names[b[near]]})
+
+    return search
+
+
 class Corpus:
     """The distinct shingle sets of a table of documents, and ways to compare them."""
 
@@ -314,11 +331,11 @@ class Corpus:
         placed = placed.repartition("cell").sortWithinPartitions("cell", "name")
         return keep(placed.mapInArrow(_shared_cells, "cell long, lead long, name long"))
 
-    def shingles(self, names: DataFrame) -> DataFrame:
-        """``name, shingles`` of the given sets. The ids are written first, so Spark knows their size
+    def shingles(self, names: DataFrame, kind: type = np.uint64) -> DataFrame:
+        """``name, shingles`` of the given sets, as numbers of ``kind``. The ids are written first, so Spark knows their size
         and broadcasts them if they are few; then no text is shuffled."""
         wanted = keep(names.distinct().join(self.unique, "name").select("name", F.col("first").alias("doc_id")))
-        sets = self._docs.join(wanted, "doc_id").select("name", "text").mapInArrow(_set_batches(self._words), "name long, shingles binary")
+        sets = self._docs.join(wanted, "doc_id").select("name", "text").mapInArrow(_set_batches(self._words, kind), "name long, shingles binary")
         return keep(sets)
 
     def verified(self, pairs: DataFrame) -> DataFrame:
@@ -349,18 +366,23 @@ class Corpus:
         )
         # Cells with the same members are searched once; large ones in pairs of blocks.
         mixed = mixed.where("low <> high").groupBy("who", "low", "high", "n").agg(F.min("cell").alias("cell"))
+        mixed = keep(mixed)
+        small = placed.join(mixed.where(F.col("n") <= SMALL_CELL).select("cell"), "cell").join(self.unique.select("name", "point"), "name")
+        near = small.groupBy("cell").applyInArrow(_search_small_cells(self._percent), "a long, b long")
+
         tops = F.array(*[F.lit(int(top)) for top in size_bands()])
         band = F.shiftright("cell", HELD_BITS).bitwiseAND((1 << BAND_BITS) - 1).cast("int")
         blocks = F.greatest(F.ceil(F.col("n") / BLOCK), F.ceil(F.col("n") * F.get(tops, band) / BLOCK_SHINGLES))
-        own = F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int")
+        large = mixed.where(F.col("n") > SMALL_CELL).select("cell", F.least(blocks, "n").cast("int").alias("blocks"))
         dealt = keep(
-            placed.join(mixed.select("cell", F.least(blocks, "n").cast("int").alias("blocks")), "cell")
-            .withColumn("own", own)
+            placed.join(large, "cell")
+            .withColumn("own", F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "name", "root")
         )
-        searched = dealt.join(self.shingles(dealt.select("name")), "name")
-        return self.verified(searched.groupBy("cell", "i", "j").applyInArrow(_search_cells(self._percent), "a long, b long").distinct())
+        pointed = dealt.join(self.shingles(dealt.select("name"), np.uint32), "name")
+        found = pointed.groupBy("cell", "i", "j").applyInArrow(_search_cells(self._percent), "a long, b long")
+        return self.verified(near.union(found).distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
