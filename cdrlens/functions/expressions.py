@@ -47,6 +47,13 @@ def strict_timestamp(text: Column) -> Column:
     )
 
 
+def checked_timestamp(text: Column) -> Column:
+    """True for '' and for text that parses as a timestamp; any other text fails the query."""
+    return F.when(text.isNull() | (text == "") | lenient_timestamp(text).isNotNull(), F.lit(True)).otherwise(
+        strict_timestamp(text).isNotNull()
+    )
+
+
 def lenient_timestamp(text: Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss``; anything that does not parse gives null."""
     return F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT))

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from cdrlens import config as C
 from cdrlens.functions.expressions import (
+    checked_timestamp,
     classify_event,
     day_of,
     hmac_sha256_hex,
     lenient_timestamp,
     parse_price,
     parse_result_code,
-    strict_timestamp,
 )
 from cdrlens.operators.joins import broadcast_checked
 from cdrlens.sources.cdr import RAW_FIELDS
@@ -58,10 +58,13 @@ def drop_repeated_lines(fields: DataFrame) -> DataFrame:
 def parse_fields(records: DataFrame, strict: bool = True) -> DataFrame:
     """Type the raw texts: timestamp, price and result code; other fields unchanged.
 
-    With ``strict`` a non-empty timestamp that does not parse fails the job;
-    otherwise it becomes null (used by the live stream).
+    With ``strict`` a non-empty timestamp that does not parse fails the job, even if
+    nothing reads the timestamp; otherwise it becomes null (used by the live stream).
     """
-    ts = strict_timestamp(F.col("timestamp")) if strict else lenient_timestamp(F.col("timestamp"))
+    if strict:
+        # A filter stays in the plan when the column that it checks is pruned.
+        records = records.filter(checked_timestamp(F.col("timestamp")))
+    ts = lenient_timestamp(F.col("timestamp"))
     others = [c for c in records.columns if c not in ("timestamp", "price", "result_code")]
     return records.select(
         ts.alias("ts"),

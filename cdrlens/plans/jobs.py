@@ -25,6 +25,7 @@ from cdrlens.operators import (
     explain,
     forecasting,
     kpis,
+    loads,
     recommendations,
     report,
     series,
@@ -34,6 +35,7 @@ from cdrlens.operators import (
 from cdrlens.plans.inputs import Derived
 from cdrlens.plans.reporting import log_summary
 from cdrlens.plans.workspace import new_run_dir, table_path
+from cdrlens.sources.cdr import split_cdr_lines
 from cdrlens.sources.results import read_csv, write_csv
 
 CLEAN_TYPES = {
@@ -103,6 +105,41 @@ def write_clean_facts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+LOAD_REPORT = (
+    "arrival_day date, n_files long, n_lines long, n_new long, n_repeated long, n_late long, n_dates long, table_rows long"
+)
+
+
+def incremental_ingest_run(spark: SparkSession, root: str) -> DataFrame:
+    """Load record files into the clean table one arrival day at a time, adding only records that
+    no earlier day brought; returns what each load read and added."""
+    clean, report = incremental_ingest(spark, root, new_run_dir(spark, "incremental_ingest"))
+    return report
+
+
+def incremental_ingest(spark: SparkSession, root: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The clean table under ``out_dir`` after all loads, and one report row per load.
+
+    Files whose name gives no date are loaded last. Running it again on the same folder
+    changes nothing.
+    """
+    d = Derived(spark, root)
+    lines = d.table("cdr_lines").withColumn("arrival_day", loads.arrival_day(F.col("source_file")))
+    days = lines.groupBy("arrival_day").agg(F.count_distinct("source_file").alias("n_files"), F.count("*").alias("n_lines"))
+    path, rows, total, new = f"{out_dir}/clean_records", [], 0, None
+    for day in days.orderBy(F.asc_nulls_last("arrival_day")).collect():
+        fields = split_cdr_lines(lines.where(F.col("arrival_day").eqNullSafe(F.lit(day.arrival_day))))
+        records = loads.keyed_records(fields, d.table("offer_catalogue"), d.table("error_codes"), d.key)
+        new = loads.add_load(records, path, str(day.arrival_day or "undated"))
+        added = new.agg(
+            F.count("*").alias("n"), F.count_if(F.col("date") < day.arrival_day).alias("late"), F.count_distinct("date").alias("dates")
+        ).first()
+        total += added.n
+        rows.append((*day, added.n, day.n_lines - added.n, added.late, added.dates, total))
+    clean = loads.loaded_records(new, path).select(*cleaning.CLEAN_COLUMNS) if new is not None else d.clean
+    return clean, stage(spark.createDataFrame(rows, LOAD_REPORT), f"{out_dir}/loads")
+
+
 def csv_result_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write the daily KPIs as CSV with a header and read them back under their schema."""
     daily = Derived(spark, root).daily

@@ -114,6 +114,11 @@ DAILY_FAILURES = [
         ("x_2026070210.cdr", 3, "2026-07-02 10:01:00;10;0600000002;PASS_A;;2;Timeout;155;f3"),
     ],
     [("x_2026070310.cdr", 1, "2026-07-03 10:01:00;10;0600000003;PASS_A;;1;No balance;155;f4")],
+    # A copy after three weeks, and an older file delivered last.
+    [
+        ("x_2026072410.cdr", 1, "2026-07-01 10:02:00;10;0600000001;PASS_A;;1;No balance;155;f2"),
+        ("x_2026063010.cdr", 1, "2026-06-30 10:02:00;10;0600000004;PASS_A;;1;No balance;155;f5"),
+    ],
 ]
 
 
@@ -127,10 +132,11 @@ def test_live_failures_lose_nothing_after_a_future_dated_line(spark, scratch):
             spark, f"{scratch}/landing/*", catalogue, codes, "test-key", f"{scratch}/sink", f"{scratch}/ck"
         )
         states = [state.operatorName for step in query.recentProgress for state in step.stateOperators]
-        assert set(states) == {"dedupeWithinWatermark"}  # no counts are held in state
+        assert not states  # neither counts nor lines are held in state
     got = {str(r.slot): (r.failures_in_slot, r.impacted_subscribers, r.retrying_subscribers) for r in cdr_stream.slot_failures_table(spark, f"{scratch}/sink").collect()}
     assert got == {
         "2099-01-01 00:00:00": (1, 1, 0),
+        "2026-06-30 10:00:00": (1, 1, 0),
         "2026-07-01 10:00:00": (2, 1, 1),
         "2026-07-02 10:00:00": (1, 1, 0),
         "2026-07-03 10:00:00": (1, 1, 0),
