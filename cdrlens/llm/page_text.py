@@ -12,7 +12,6 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from html import unescape
-from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +46,12 @@ CLOSED_BY = {
 } | {tag: ("p", "button table td th caption") for tag in BLOCKS - {"li", "dt", "dd", "body", "html"}}
 CLOSED_BY = {tag: (frozenset(ends.split()), frozenset(limit.split())) for tag, (ends, limit) in CLOSED_BY.items()}
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
+# A quote only counts after an equals sign. A tag or value left open goes on to the end of the page.
+TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)"""
+    r"""((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?)*+)(>|\Z)""",
+    re.DOTALL,
+)
 ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
 # A declaration of a style ends at a semicolon outside strings and brackets; what is left open ends with the style.
 STRING = r"""(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))"""
@@ -64,28 +68,35 @@ def read_attributes(text: str) -> dict[str, str]:
     return found
 
 
-def style_hides(style: str) -> bool:
-    """Whether the declarations in force keep an element from being seen."""
+def style_shows(style: str) -> tuple[bool, bool | None]:
+    """Whether the declarations in force leave an element out, and whether they say that it is visible.
+
+    Visibility is null if they do not say so; then it is as for the element around.
+    """
     force: dict[str, tuple[bool, str]] = {}
     for name, value in DECLARATION.findall(COMMENT.sub(" ", style)):
         value, mark, _ = value.lower().partition("!")
         if bool(mark) >= force.get(name.lower(), (False, ""))[0]:
             force[name.lower()] = bool(mark), value.strip()
-    return force.get("display", (False, ""))[1] == "none" or force.get("visibility", (False, ""))[1] == "hidden"
+    visibility = force.get("visibility", (False, ""))[1]
+    return force.get("display", (False, ""))[1] == "none", {"hidden": False, "collapse": False, "visible": True}.get(visibility)
 
 
 class Node:
     """An element with its children, which are nodes and texts."""
 
-    __slots__ = ("tag", "children", "hidden", "start")
+    __slots__ = ("tag", "children", "hidden", "visible", "start", "span")
 
     def __init__(self, tag: str, attributes: str = "") -> None:
         self.tag = tag
         self.children: list[Node | str] = []
         found = read_attributes(attributes) if attributes else {}
-        self.hidden = tag in UNSEEN or "hidden" in found or ("style" in found and style_hides(found["style"]))
+        left_out, self.visible = style_shows(found["style"]) if "style" in found else (False, None)
+        self.hidden = tag in UNSEEN or "hidden" in found or left_out
         number = re.match(r"\s*(\d{1,9})", found.get("start", "")) if tag == "ol" else None
         self.start = int(number[1]) if number else 1
+        columns = re.match(r"\s*(\d{1,9})", found.get("colspan", ""))
+        self.span = min(max(int(columns[1]), 1), 1000) if columns else 1
 
 
 class OpenElements:
@@ -140,6 +151,8 @@ def parse(html: str) -> Node:
         at = token.end()
         if not token[2]:
             continue
+        if not token[4]:
+            return root  # browsers drop a tag that the page ends in
         tag = token[2].lower()
         if token[1]:
             opened.close(opened.innermost((tag,)))
@@ -203,22 +216,42 @@ class Flow:
         return "".join(self.parts).strip("\n")
 
 
-def align(rows: list[list[str]]) -> str:
-    """Cells in columns of equal width; a cell of several lines is joined to one."""
-    flat = [[SPACE.sub(" ", cell) for cell in row] for row in rows if any(row)]
-    widths = [max(map(len, column)) for column in zip_longest(*flat, fillvalue="")]
-    return "\n".join("  ".join(cell.ljust(width) for cell, width in zip(row, widths, strict=False)).rstrip() for row in flat)
+def align(rows: list[list[tuple[str, int]]]) -> str:
+    """Cells in columns of equal width, each with the number of columns it spans.
+
+    A cell of several lines is joined to one. Cells that span columns use the room of all of them.
+    """
+    flat = [[(SPACE.sub(" ", cell), span) for cell, span in row] for row in rows if any(cell for cell, _ in row)]
+    widths = [0] * max((sum(span for _, span in row) for row in flat), default=0)
+    for spanning in (False, True):
+        for row in flat:
+            at = 0
+            for cell, span in row:
+                if (span > 1) == spanning:
+                    room = sum(widths[at : at + span]) + 2 * (span - 1)
+                    widths[at + span - 1] += max(0, len(cell) - room)
+                at += span
+    lines = []
+    for row in flat:
+        parts, at = [], 0
+        for cell, span in row:
+            parts.append(cell.ljust(sum(widths[at : at + span]) + 2 * (span - 1)))
+            at += span
+        lines.append("  ".join(parts).rstrip())
+    return "\n".join(lines)
 
 
 def render(root: Node) -> str:
     """The visible text of a tree. Works through a list of steps, so depth is no limit."""
     page = Flow()
     flows, lists, tables, exact = [page], [], [], 0
+    visible = [True]
     steps: list[tuple[str, Node | str]] = [("open", root)]
     while steps:
         step, node = steps.pop()
         if isinstance(node, str):
-            flows[-1].add(node, exact=exact > 0)
+            if visible[-1]:
+                flows[-1].add(node, exact=exact > 0)
             continue
         tag = node.tag
         space = 2 if tag in SPACED and not (tag in ("ul", "ol") and len(lists) > (step == "close")) else 1
@@ -228,13 +261,15 @@ def render(root: Node) -> str:
             if tag == "br":
                 flows[-1].end_line()
                 continue
+            visible.append(visible[-1] if node.visible is None else node.visible)
             if tag in BLOCKS:
                 flows[-1].break_lines(space)
             if tag in ("ul", "ol", "menu"):
                 lists.append([tag, node.start])
             elif tag == "li":
                 kind = lists[-1] if lists else ["ul", 1]
-                flows[-1].add("  " * max(0, len(lists) - 1) + (f"{kind[1]}. " if kind[0] == "ol" else "- "), exact=True)
+                if visible[-1]:
+                    flows[-1].add("  " * max(0, len(lists) - 1) + (f"{kind[1]}. " if kind[0] == "ol" else "- "), exact=True)
                 kind[1] += 1
             elif tag == "table":
                 tables.append([])
@@ -246,6 +281,7 @@ def render(root: Node) -> str:
             steps.append(("close", node))
             steps.extend(("open", child) for child in reversed(node.children))
             continue
+        visible.pop()
         exact -= tag == "pre"
         if tag in ("ul", "ol", "menu"):
             lists.pop()
@@ -253,7 +289,7 @@ def render(root: Node) -> str:
             cell = flows.pop().text()
             if tag == "caption" or not tables[-1]:
                 tables[-1].append([])
-            tables[-1][-1].append(cell)
+            tables[-1][-1].append((cell, node.span))
         elif tag == "table":
             flows[-1].add(align(tables.pop()), exact=True)
         if tag in BLOCKS:
