@@ -71,6 +71,46 @@ def daily_kpis(clean: DataFrame) -> DataFrame:
     )
 
 
+def kpi_levels(clean: DataFrame) -> DataFrame:
+    """Activity, rates, revenue and distinct subscribers for every choice of day, service class and offer.
+
+    A column outside a row's level is null, which stands for all its values. Records are counted
+    once per day, class, offer and subscriber, and all eight levels are added up from these counts.
+    """
+    levels = ["date", "service_class", "offer"]
+    kinds = {"consultations": C.CONSULTATION, "successes": C.SUCCESS, "failures": C.FAILURE, "unknowns": C.UNKNOWN}
+    fine = (
+        clean.filter(F.col("date").isNotNull())
+        .groupBy(*levels, "subscriber")
+        .agg(
+            F.count("*").alias("events"),
+            *[_count_if(_is(event)).alias(name) for name, event in kinds.items()],
+            F.sum(F.when(_is(C.SUCCESS), F.col("price").cast(MONEY))).alias("revenue"),
+        )
+    )
+    rows = fine.cube(*levels).agg(
+        *[F.sum(name).alias(name) for name in ("events", *kinds)],
+        money_sum(F.col("revenue")).alias("revenue"),
+        F.count_distinct("subscriber").alias("subscribers"),
+    )
+    transactions = F.col("successes") + F.col("failures")
+    return rows.select(
+        "date",
+        "service_class",
+        F.col("offer").alias("offer_code"),
+        "events",
+        "consultations",
+        transactions.alias("transactions"),
+        "successes",
+        "failures",
+        "unknowns",
+        rround(safe_ratio(F.col("successes"), transactions), 4).alias("success_rate"),
+        rround(safe_ratio(F.col("failures"), transactions), 4).alias("failure_rate"),
+        "revenue",
+        "subscribers",
+    )
+
+
 def offer_daily(clean: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Attempts (failures included), successes, failures, rate and revenue per day and offer
     (and per value of ``keys``)."""

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cdrlens.storage import path_exists
+from cdrlens.storage import matching_names, path_exists
 
 
 ALERT_KEY = ("slot", "period", "alert_type")
@@ -81,10 +81,44 @@ def one_per_id(df: DataFrame, id_column: str | None) -> DataFrame:
     return kept.unionByName(df.filter(F.col(id_column).isNull()))
 
 
-def publish_snapshot(df: DataFrame, path: str, id_column: str | None = None, fmt: str = "parquet") -> DataFrame:
+def live_version(spark: SparkSession, table_dir: str) -> str | None:
+    """The newest finished version of a published table.
+
+    Versions are folders ``v00001``, ``v00002``, ... beside a folder ``live`` with one marker for
+    each finished version. Neither is ever written over, so a run that dies while writing leaves
+    the last finished version in place.
+    """
+    finished = [m for m in matching_names(spark, f"{table_dir}/live/v*") if path_exists(spark, f"{table_dir}/live/{m}/_SUCCESS")]
+    return max(finished, default=None)
+
+
+def write_version(df: DataFrame, table_dir: str) -> str:
+    """Write the next version of a published table, then mark it as finished; returns its name."""
+    started = matching_names(df.sparkSession, f"{table_dir}/v*")
+    name = f"v{int(started[-1][1:]) + 1 if started else 1:05d}"
+    write_rows(df, f"{table_dir}/{name}")
+    mark_finished(df.sparkSession, table_dir, name)
+    return name
+
+
+def write_rows(df: DataFrame, path: str) -> None:
+    df.write.mode("errorifexists").parquet(path)
+
+
+def mark_finished(spark: SparkSession, table_dir: str, name: str) -> None:
+    spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("errorifexists").text(f"{table_dir}/live/{name}")
+
+
+def read_published(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """A published table as the last finished run left it; none if there was no such run."""
+    name = live_version(spark, table_dir)
+    return spark.read.parquet(f"{table_dir}/{name}") if name else None
+
+
+def publish_snapshot(df: DataFrame, path: str, id_column: str | None = None) -> DataFrame:
     """Replace the serving table at ``path`` in full and return it as read back."""
-    one_per_id(nan_to_null(df), id_column).write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    name = write_version(one_per_id(nan_to_null(df), id_column), path)
+    return df.sparkSession.read.parquet(f"{path}/{name}")
 
 
 def alert_id(slot: Column, period: Column, alert_type: Column) -> Column:
@@ -138,25 +172,11 @@ def write_upsert(
 ) -> tuple[DataFrame, str]:
     """Merge ``batch`` into the table kept under ``table_dir`` and publish a new snapshot.
 
-    The table is a folder of snapshots ``v00001``, ``v00002``, ... plus a
-    ``_CURRENT`` text file naming the live one. A run reads the live snapshot
-    (or ``seed`` when the table does not exist yet; with neither it creates
-    the table), writes the merge to the next snapshot folder, never over the
-    one being read, and then points ``_CURRENT`` at it.
+    The merge reads the table as the last finished run left it (or ``seed`` when there is none;
+    with neither it creates the table) and writes the next version.
     """
-    pointer = f"{table_dir}/_CURRENT"
-    current = None
-    if path_exists(spark, pointer):
-        current = spark.read.text(pointer).first()[0].strip()
-    stored = spark.read.parquet(f"{table_dir}/{current}") if current else seed
-    version = int(current[1:]) + 1 if current else 1
-    # A run that died while writing leaves a folder that no pointer names; it is passed over.
-    while path_exists(spark, f"{table_dir}/v{version:05d}"):
-        version += 1
-    target = f"v{version:05d}"
-    merged = upsert_protected(stored, batch)
-    merged.write.mode("errorifexists").parquet(f"{table_dir}/{target}")
-    spark.createDataFrame([(target,)], "value string").coalesce(1).write.mode("overwrite").text(pointer)
+    stored = read_published(spark, table_dir)
+    target = write_version(upsert_protected(seed if stored is None else stored, batch), table_dir)
     return spark.read.parquet(f"{table_dir}/{target}"), target
 
 

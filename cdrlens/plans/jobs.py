@@ -271,8 +271,13 @@ def publish_alerts(spark: SparkSession, docs: DataFrame) -> None:
 
 
 def publish_period(spark: SparkSession, table: str, period: str, rows: DataFrame) -> None:
-    """Replace one evaluation period's part of a serving table that holds both."""
-    serving.publish_snapshot(rows, f"{table_path(spark, table)}/run={period}")
+    """Replace one evaluation period's rows, marked by ``run``, in a serving table that holds both."""
+    path = table_path(spark, table)
+    stored = serving.read_published(spark, path)
+    rows = rows.withColumn("run", F.lit(period))
+    if stored is not None:
+        rows = stored.where(F.col("run") != period).unionByName(rows, allowMissingColumns=True)
+    serving.publish_snapshot(rows, path)
 
 
 def serve_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -314,9 +319,11 @@ def serve_forecasts(spark: SparkSession, root: str) -> DataFrame:
     return serving.publish_snapshot(rows.select(*cols), table_path(spark, "serve_forecasts"))
 
 
-def explanation_documents(importance: DataFrame, drivers: dict[str, DataFrame]) -> DataFrame:
+def explanation_documents(importance: DataFrame | None, drivers: dict[str, DataFrame]) -> DataFrame:
     """Importances per target (calibration) and per-slot top drivers per period."""
-    parts = [("doc_type", "importance", importance.withColumn("period", F.lit(C.CALIBRATION)))]
+    parts = []
+    if importance is not None:
+        parts.append(("doc_type", "importance", importance.withColumn("period", F.lit(C.CALIBRATION))))
     for period, df in drivers.items():
         parts.append(("doc_type", "top_drivers", df.withColumn("period", F.lit(period))))
     return serving.tagged_union(parts)
@@ -409,7 +416,7 @@ def blind_test_run(spark: SparkSession, root: str, params: Params = Params()) ->
     dual = stage(alerts.dual_signal_alerts(dev, d.slot_causes, d.params), f"{out}/dual_signal_alerts")
     log_summary("alerts per type", stage(alerts.alert_type_counts(dual), f"{out}/alert_counts"))
     publish_period(spark, "published_forecasts", C.BLIND_TEST, dev.join(rng, "slot", "left"))
-    publish_period(spark, "published_explanations", C.BLIND_TEST, drivers)
+    publish_period(spark, "published_explanations", C.BLIND_TEST, explanation_documents(None, {C.BLIND_TEST: drivers}))
     publish_alerts(spark, alert_documents(d, {C.BLIND_TEST: dual}))
     return dual
 

@@ -15,8 +15,10 @@ from cdrlens.functions.expressions import parse_result_code, rround
 from cdrlens.operators import (
     alerts,
     anomalies,
+    balance_checks,
     causes,
     cleaning,
+    episodes,
     evaluation,
     explain,
     forecasting,
@@ -112,6 +114,16 @@ def daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     return Derived(spark, root).daily
 
 
+def kpi_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Activity, rates, revenue and subscribers at every level of day, service class and offer."""
+    return kpis.kpi_levels(Derived(spark, root).clean)
+
+
+def purchase_balance_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Each purchase attempt with the subscriber's last balance check before it."""
+    return balance_checks.purchase_balance_checks(Derived(spark, root).clean)
+
+
 def offer_daily(spark: SparkSession, root: str) -> DataFrame:
     """Attempts, successes, failures, success rate and revenue per offer and day."""
     return Derived(spark, root).offer_daily
@@ -374,6 +386,13 @@ def target_slot_alerts(spark: SparkSession, root: str) -> DataFrame:
     return alerts.target_slot_alerts(d.target_slot_forecasts, d.impact, d.slot_causes, d.params)
 
 
+def incident_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Neighbouring alert slots joined into incidents, with their losses, cause and known name."""
+    d = Derived(spark, root, reuse_clean=True)
+    found = alerts.target_slot_alerts(d.target_slot_forecasts, d.impact, d.slot_causes, d.params)
+    return episodes.incident_episodes(found.checkpoint(), d.clean, d.table("incidents"), d.table("cause_classes"))
+
+
 def forecast_boosted(spark: SparkSession, root: str, period: str = C.RETROSPECTIVE) -> DataFrame:
     """Boosted-tree forecasts of the three targets for the rows of ``period``."""
     d = Derived(spark, root)

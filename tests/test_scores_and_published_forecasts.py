@@ -96,15 +96,16 @@ def test_backtest_folds_follow_each_other(spark, derived):
 
 
 def stored_alerts(spark):
-    table = table_path(spark, "serve_alerts")
-    return spark.read.parquet(f"{table}/{spark.read.text(f'{table}/_CURRENT').first()[0]}")
+    return serving.read_published(spark, table_path(spark, "serve_alerts"))
 
 
 def test_both_periods_are_published_and_edited_statuses_survive(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     blind = jobs.blind_test_run(spark, root, SMALL)
     known = jobs.forecast_alert_run(spark, root, SMALL)
-    forecasts = spark.read.parquet(table_path(spark, "published_forecasts"))
+    forecasts = serving.read_published(spark, table_path(spark, "published_forecasts"))
+    explained = serving.read_published(spark, table_path(spark, "published_explanations"))
+    assert {r.run for r in explained.where("doc_type = 'top_drivers'").select("run").distinct().collect()} == {C.RETROSPECTIVE, C.BLIND_TEST}
     assert {r.run for r in forecasts.select("run").distinct().collect()} == {C.RETROSPECTIVE, C.BLIND_TEST}
     assert forecasts.where("run <> period").count() == 0
     keys = {(r.slot, r.period) for r in stored_alerts(spark).collect()}
