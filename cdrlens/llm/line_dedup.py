@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cdrlens.llm.components import keep
 from cdrlens.llm.text_arrays import RunHasher, blank_table, lower_table, runs, slices, text_bytes
 
 FILTER_BITS = 27
@@ -151,7 +152,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
     """Drop lines found in at least ``min_docs`` documents, except in the largest ``doc_id``.
 
     ``docs`` needs ``doc_id`` and ``text``; its columns are returned with the shortened text,
-    after ``lines_before`` and ``lines_dropped``. Lines are compared without blanks at their
+    after ``lines_before`` and ``lines_dropped``. A count is left out if ``docs`` has a column of its name. Lines are compared without blanks at their
     ends and without regard to the case of A-Z; keys under ``min_chars`` code points always
     stay. A null text counts as one empty line. Rows with one id count as one document; rows
     without an id neither count nor lose lines.
@@ -160,7 +161,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
     keyed = docs.select(F.col("doc_id").alias("doc"), F.xxhash64("text").alias("row"), "text").where("doc is not null")
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     suspects = keyed.mapInArrow(_suspects(min_chars, repeated), f"doc {doc_type}, row long, line binary, number int")
-    common = (
+    # Once written, the common lines have a known size. Spark broadcasts them if they are few, so a
+    # line that a third of all documents hold is not gathered in one task.
+    common = keep(
         suspects.groupBy("line")
         .agg(F.count_distinct("doc").alias("holders"), F.max("doc").alias("keeper"))
         .where(F.col("holders") >= min_docs)
@@ -170,18 +173,21 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
         suspects.join(common, "line")
         .where("doc <> keeper")
         .groupBy("doc", "row")
-        .agg(F.collect_set("number").alias("_dropped"))
+        .agg(F.collect_set("number").alias("numbers"))
     )
-    text = F.coalesce("text", F.lit(""))
+    text, dropped = F.coalesce(docs["text"], F.lit("")), drops["numbers"]
     joined = docs.join(drops, (docs["doc_id"] == drops["doc"]) & (F.xxhash64(docs["text"]) == drops["row"]), "left")
     kept = F.array_join(
-        F.filter(F.split(text, "\n"), lambda line, at: ~F.array_contains("_dropped", at)), "\n"
+        F.filter(F.split(text, "\n"), lambda line, at: ~F.array_contains(dropped, at)), "\n"
     )
+    counts = {
+        "lines_before": F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1,
+        "lines_dropped": F.coalesce(F.size(dropped), F.lit(0)),
+    }
     return joined.select(
-        (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long").alias("lines_before"),
-        F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("lines_dropped"),
+        *[count.cast("long").alias(name) for name, count in counts.items() if name not in docs.columns],
         *[
-            F.when(F.col("_dropped").isNull(), docs["text"]).otherwise(kept).alias("text") if name == "text" else docs[name]
+            F.when(dropped.isNull(), docs["text"]).otherwise(kept).alias("text") if name == "text" else docs[name]
             for name in docs.columns
         ],
     )
