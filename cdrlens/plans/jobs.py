@@ -26,6 +26,7 @@ from cdrlens.operators import (
     forecasting,
     kpis,
     loads,
+    reach,
     recommendations,
     report,
     series,
@@ -105,6 +106,13 @@ def write_clean_facts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def subscriber_reach_run(spark: SparkSession, root: str) -> DataFrame:
+    """Store one subscriber summary per date and offer, and answer weekly and monthly reach from them alone."""
+    path = new_run_dir(spark, "subscriber_reach")
+    reach.add_summaries(Derived(spark, root).clean, path, "all")
+    return reach.trailing_reach(reach.read_summaries(spark, path), {"reach_7d": 7, "reach_30d": 30})
+
+
 LOAD_REPORT = (
     "arrival_day date, n_files long, n_lines long, n_new long, n_repeated long, n_late long, n_dates long, table_rows long"
 )
@@ -479,3 +487,15 @@ def stream_slot_failures(spark: SparkSession, root: str) -> DataFrame:
         spark, f"{root}/cdr_lines.parquet", d.table("offer_catalogue"), d.table("error_codes"), d.key, sink, ckpt
     )
     return cdr_stream.slot_failures_table(spark, sink, d.params.retry_failures)
+
+
+def stream_subscriber_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """What each subscriber tried in one sitting, followed live and written as a table at the end."""
+    from cdrlens.streaming import cdr_stream
+
+    d = Derived(spark, root)
+    sink, ckpt = _stream_dirs(spark, "subscriber_sessions")
+    cdr_stream.start_subscriber_sessions(
+        spark, f"{root}/cdr_lines.parquet", d.table("offer_catalogue"), d.table("error_codes"), d.key, sink, ckpt
+    )
+    return stage(cdr_stream.subscriber_sessions_table(spark, sink), f"{sink}/sessions")
