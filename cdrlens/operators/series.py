@@ -113,12 +113,7 @@ def gap_filled_series(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return _finish_series(filled, keys)
 
 
-def lag_features(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Row-offset lags, trailing means and next-row targets of the three measures.
-
-    Offsets count rows, not time. Means exclude the current row and are null
-    until the frame is full. Rows without a 24 h lag or a target are dropped.
-    """
+def _with_lags(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     w = _w(keys)
     cols = []
     for m in C.MEASURES:
@@ -134,11 +129,26 @@ def lag_features(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
                 F.when(F.count(v).over(frame) == rows, F.avg(v).over(frame)).alias(f"{m}_{name}")
             )
         cols.append(F.lead(v, 1).over(w).alias(f"{m}_target"))
-    out = series.select(*series.columns, *cols)
-    keep = F.lit(True)
-    for m in C.MEASURES:
-        keep = keep & F.col(f"{m}_lag_24h").isNotNull() & F.col(f"{m}_target").isNotNull()
-    return out.filter(keep)
+    return series.select(*series.columns, *cols)
+
+
+def _all_measures(suffix: str, known: bool = True) -> Column:
+    found = [F.col(f"{m}_{suffix}").isNotNull() if known else F.col(f"{m}_{suffix}").isNull() for m in C.MEASURES]
+    return found[0] & found[1] & found[2]
+
+
+def lag_features(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Row-offset lags, trailing means and next-row targets of the three measures.
+
+    Offsets count rows, not time. Means exclude the current row and are null
+    until the frame is full. Rows without a 24 h lag or a target are dropped.
+    """
+    return _with_lags(series, keys).filter(_all_measures("lag_24h") & _all_measures("target"))
+
+
+def latest_features(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The features of each series' last row, whose target is still unknown (null); series without a 24 h lag have none."""
+    return _with_lags(series, keys).filter(_all_measures("lag_24h") & _all_measures("target", known=False))
 
 
 def next_slots(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -264,21 +274,26 @@ def _names_array(target: Column) -> Column:
     return expr
 
 
-def out_of_range(matrix: DataFrame, period: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Per row of ``period``: a 0/1 flag per target and the names of features outside
-    their calibration range, in feature order.
-
-    Calibration minima and maxima are aggregated to one small row per target
-    (pooled over series keys) and broadcast.
-    """
+def feature_ranges(matrix: DataFrame) -> DataFrame:
+    """Smallest and largest calibration value of every feature: one small row per target, pooled over series keys."""
     cal = matrix.filter(F.col("period") == C.CALIBRATION).select(
         "target", F.posexplode("features").alias("pos", "value")
     )
     bounds = cal.groupBy("target", "pos").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-    bounds = bounds.groupBy("target").agg(
+    return bounds.groupBy("target").agg(
         F.array_sort(F.collect_list(F.struct("pos", "lo", "hi"))).alias("_bounds")
     )
-    rows = matrix.filter(F.col("period") == period).join(broadcast_checked(bounds), "target", "left")
+
+
+def out_of_range(matrix: DataFrame, period: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Per row of ``period``: a 0/1 flag per target and the names of features outside
+    their calibration range, in feature order."""
+    return outside_ranges(matrix.filter(F.col("period") == period), feature_ranges(matrix), keys)
+
+
+def outside_ranges(rows: DataFrame, ranges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """:func:`out_of_range` for feature rows of any origin and stored ``ranges``."""
+    rows = rows.join(broadcast_checked(ranges), "target", "left")
     rows = rows.withColumn("_names", _names_array(F.col("target")))
     outside = F.filter(
         F.transform(

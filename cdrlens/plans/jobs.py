@@ -26,6 +26,7 @@ from cdrlens.operators import (
     forecasting,
     kpis,
     loads,
+    next_slot,
     reach,
     recommendations,
     report,
@@ -429,6 +430,15 @@ def blind_test_run(spark: SparkSession, root: str, params: Params = Params()) ->
     return dual
 
 
+def next_slot_forecast_run(spark: SparkSession, root: str) -> DataFrame:
+    """Train and store forests over all service classes, then forecast the slot after each class's last one."""
+    d = Derived(spark, root)
+    keys, path = ("service_class",), new_run_dir(spark, "next_slot_forecaster")
+    split = series.split_periods(series.lag_features(d.by_class, keys), d.table("incidents"), d.params)
+    next_slot.store_forecaster(series.feature_matrix(split.checkpoint(), keys), path, d.params)
+    return next_slot.forecast_next_slot(d.by_class, path, keys)
+
+
 def model_selection_study(spark: SparkSession, root: str) -> DataFrame:
     """Holdout comparison of the three models, the feature-set comparison and the
     backtest summary, as one tagged table."""

@@ -27,6 +27,7 @@ from cdrlens.operators import (
     recommendations,
     report,
     series,
+    smoothing,
     subscribers,
 )
 from cdrlens.plans import backtesting
@@ -416,6 +417,12 @@ def holt_winters_many_series(spark: SparkSession, root: str) -> DataFrame:
     return hw.select("service_class", "slot", "period", *forecasting.FORECAST_COLUMNS)
 
 
+def holt_winters_parameters(spark: SparkSession, root: str) -> DataFrame:
+    """Smoothing parameters fitted to every service-class series, with their error before and after the cutoff."""
+    d = Derived(spark, root)
+    return smoothing.smoothing_parameters(d.by_class, ("service_class",), d.params)
+
+
 def forest_many_series(spark: SparkSession, root: str) -> DataFrame:
     """Pooled forests per target over all service-class series, applied outside calibration."""
     d = Derived(spark, root)
