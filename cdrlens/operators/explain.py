@@ -1,129 +1,126 @@
 """Exact path-dependent tree Shapley values for MLlib forests (Lundberg et al., 2018).
 
 A fitted forest is read back from its saved node table, turned into one set
-of padded leaf-path arrays per tree, and broadcast. Rows are then scored in
-Arrow batches by ``mapInPandas``: for each tree, every leaf's path is a small
-game whose players are the distinct features split on along the path; its
-Shapley values are computed for all rows and leaves at once with polynomial
-arithmetic over the path (the same quantities Algorithm 2 of the paper
-accumulates recursively). Work per batch grows with trees x leaves x depth^2.
+of node arrays per tree, and broadcast. Rows are then scored in Arrow batches by
+``mapInPandas``, all rows of a batch at once. Work grows with trees x nodes x half
+the features that one path is split on, so fully grown trees can be explained.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cdrlens.functions.expressions import rround
 from cdrlens.functions.shipping import ship_package
+from cdrlens.operators.forecasting import FEATURES
 from cdrlens.operators.series import feature_names
 
 
 @dataclass
 class TreePaths:
-    """Leaf paths of one tree, padded to the tree's largest path length ``D``."""
-
-    value: np.ndarray  # [L] leaf predictions
-    feature: np.ndarray  # [L, D] feature index per path player (0 on padding)
-    lo: np.ndarray  # [L, D] the row follows the path when lo < x <= hi
-    hi: np.ndarray  # [L, D]
-    zero: np.ndarray  # [L, D] share of training cover following the path (1 on padding)
-    real: np.ndarray  # [L, D] True for real players
-    weights: np.ndarray  # [L, D] Shapley weight of a coalition of size k, given m players
+    """Nodes of one tree, level by level; all but the root tell of the split that leads to them.
+
+    A node's ``lo``, ``hi`` and ``share`` take in every split on its feature along the path. The
+    root stands for "no split yet": every row follows it, with all of the training cover.
+    """
+
+    levels: np.ndarray  # [levels + 1] where each level starts; its left children come first, then their right siblings
+    parent: np.ndarray  # [N]
+    before: np.ndarray  # [N] the last node above that was split off on the same feature, else the root
+    feature: np.ndarray  # [N]
+    lo: np.ndarray  # [N] the row agrees with the path on this feature when lo < x <= hi
+    hi: np.ndarray  # [N]
+    share: np.ndarray  # [N] share of training cover that does
+    value: np.ndarray  # [N] leaf predictions (0 at inner nodes)
+    players: int  # the most features that one path is split on
     expected: float  # cover-weighted mean prediction of the tree
 
 
-def _tree_paths(nodes: pd.DataFrame) -> TreePaths:
-    """Leaf paths from one tree's node rows (id, prediction, cover, left, right, feature, threshold)."""
-    by_id = {int(r.id): r for r in nodes.itertuples(index=False)}
-    leaves: list[tuple[float, dict]] = []
-    stack = [(0, {})]
-    while stack:
-        nid, path = stack.pop()
-        node = by_id[nid]
-        if node.left < 0:
-            leaves.append((float(node.prediction), path))
-            continue
-        f, thr, cover = int(node.feature), float(node.threshold), float(node.cover)
-        for child, is_left in ((int(node.left), True), (int(node.right), False)):
-            ratio = float(by_id[child].cover) / cover if cover > 0 else 0.0
-            lo, hi, z = path.get(f, (-np.inf, np.inf, 1.0))
-            lo, hi = (lo, min(hi, thr)) if is_left else (max(lo, thr), hi)
-            new = dict(path)
-            new[f] = (lo, hi, z * ratio)
-            stack.append((child, new))
-    n_leaves = len(leaves)
-    depth = max(1, max(len(p) for _, p in leaves))
-    value = np.zeros(n_leaves)
-    feature = np.zeros((n_leaves, depth), dtype=np.int64)
-    lo = np.full((n_leaves, depth), -np.inf)
-    hi = np.full((n_leaves, depth), np.inf)
-    zero = np.ones((n_leaves, depth))
-    real = np.zeros((n_leaves, depth), dtype=bool)
-    weights = np.zeros((n_leaves, depth))
-    expected = 0.0
-    for i, (v, path) in enumerate(leaves):
-        value[i] = v
-        m = len(path)
-        reach = 1.0
-        for j, (f, (a, b, z)) in enumerate(sorted(path.items())):
-            feature[i, j], lo[i, j], hi[i, j], zero[i, j], real[i, j] = f, a, b, z, True
-            reach *= z
-        for k in range(m):
-            weights[i, k] = math.factorial(k) * math.factorial(m - 1 - k) / math.factorial(m)
-        expected += v * reach
-    return TreePaths(value, feature, lo, hi, zero, real, weights, expected)
+def _tree_paths(nodes: pd.DataFrame, n_features: int) -> TreePaths:
+    """One tree from its node rows (id, prediction, cover, left, right, feature, threshold), ids counting from 0."""
+    by_id = nodes.sort_values("id")
+    left, right, feature = (by_id[c].to_numpy(dtype=np.int64) for c in ("left", "right", "feature"))
+    threshold, cover, prediction = (by_id[c].to_numpy(dtype=float) for c in ("threshold", "cover", "prediction"))
+    ids = np.zeros(1, dtype=np.int64)
+    # What each path of the current level says of every feature.
+    lo, hi = np.full((1, n_features), -np.inf), np.full((1, n_features), np.inf)
+    share, last = np.ones((1, n_features)), np.zeros((1, n_features), dtype=np.int64)
+    root = np.zeros(1, dtype=np.int64)
+    found = [(root, root, root, lo[:, 0], hi[:, 0], share[:, 0], np.where(left[ids] < 0, prediction[ids], 0.0))]
+    levels, players = [0, 1], 0
+    while (left[ids] >= 0).any():
+        inner = np.flatnonzero(left[ids] >= 0)
+        above, n = ids[inner], len(inner)
+        both = np.concatenate([inner, inner])
+        ids = np.concatenate([left[above], right[above]])
+        lo, hi, share, last = lo[both], hi[both], share[both], last[both]
+        at = (np.arange(2 * n), np.tile(feature[above], 2))
+        goes_left = np.arange(2 * n) < n
+        cut = np.tile(threshold[above], 2)
+        hi[at] = np.where(goes_left, np.minimum(hi[at], cut), hi[at])
+        lo[at] = np.where(goes_left, lo[at], np.maximum(lo[at], cut))
+        share[at] *= cover[ids] / np.tile(cover[above], 2)
+        before = last[at]
+        last[at] = levels[-1] + at[0]
+        value = np.where(left[ids] < 0, prediction[ids], 0.0)
+        found.append((levels[-2] + both, before, at[1], lo[at], hi[at], share[at], value))
+        levels.append(levels[-1] + 2 * n)
+        players = max(players, int((last > 0).sum(axis=1).max()))
+    leaf = left < 0
+    expected = float(prediction[leaf] @ cover[leaf] / cover[0])
+    return TreePaths(np.array(levels), *map(np.concatenate, zip(*found)), players, expected)
 
 
 def tree_shap(trees: Sequence[TreePaths], x: np.ndarray, n_features: int) -> np.ndarray:
     """Shapley values ``[rows, features]`` of the mean of ``trees`` at rows ``x``.
 
-    For one leaf with path players j = 1..m (cover share z_j, and o_j = 1 when
-    the row follows the path on that feature), player i receives
-    ``v (o_i - z_i) sum_k w_k [s^k] prod_{j != i} (z_j + o_j s)`` with
-    ``w_k = k! (m - 1 - k)! / m!``. The product over all players is built once;
-    each player's factor is then divided out for all players at once.
+    Let every feature be known with probability p. A leaf of value v then gives
+    ``v prod_j q_j(p)`` with ``q_j = p o_j + (1 - p) z_j``, where z_j is the cover share
+    of its path on feature j and o_j = 1 when the row follows it. Feature i's Shapley value is
+    the integral over p of ``v (o_i - z_i) prod_{j != i} q_j``, a polynomial that a few
+    Gauss-Legendre points integrate exactly. Leaves are summed up the tree, so every node is
+    visited twice, whatever the depth.
     """
-    rows = x.shape[0]
-    phi = np.zeros((rows, n_features))
+    phi = np.zeros((n_features, x.shape[0]))
     for t in trees:
-        n_leaves, depth = t.feature.shape
-        xv = x[:, t.feature]  # [R, L, D]
-        one = ((xv > t.lo) & (xv <= t.hi) & t.real).astype(float)
-        z = np.broadcast_to(t.zero, one.shape)
-        # Coefficients of prod_j (z_j + o_j s) over all path players: [R, L, D+1].
-        poly = np.zeros((rows, n_leaves, depth + 1))
-        poly[..., 0] = 1.0
-        for j in range(depth):
-            zj, oj = z[..., j : j + 1], one[..., j : j + 1]
-            poly[..., 1:] = poly[..., 1:] * zj + poly[..., :-1] * oj
-            poly[..., 0] = poly[..., 0] * zj[..., 0]
-        # Divide each player's factor out of the product and take the weighted
-        # sum of the quotient's coefficients, for all players at once: [R, L, D].
-        # o_i = 0: the quotient is poly / z_i, so its weighted sum is s0 / z_i.
-        s0 = np.einsum("rlk,lk->rl", poly[..., :depth], t.weights)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            w0 = np.nan_to_num(s0[..., None] / z, nan=0.0, posinf=0.0, neginf=0.0)
-        # o_i = 1: synthetic division by (s + z_i), top degree down, summing as it goes.
-        carry = np.repeat(poly[..., depth, None], depth, axis=-1)
-        w1 = t.weights[None, :, depth - 1, None] * carry
-        for k in range(depth - 1, 0, -1):
-            carry = poly[..., k, None] - z * carry
-            w1 += t.weights[None, :, k - 1, None] * carry
-        w = np.where(one > 0, w1, w0)
-        contrib = np.where(t.real[None], (one - z) * w * t.value[None, :, None], 0.0)
-        onehot = np.zeros((n_leaves * depth, n_features))
-        onehot[np.arange(n_leaves * depth), t.feature.reshape(-1)] = t.real.reshape(-1)
-        phi += contrib.reshape(rows, -1) @ onehot
-    return phi / len(trees)
+        points, weights = np.polynomial.legendre.leggauss(max(1, (t.players + 1) // 2))
+        p, weights = (points + 1) / 2, weights / 2
+        values = x.T[t.feature]
+        follows = (values > t.lo[:, None]) & (values <= t.hi[:, None])
+        # 2 when the row follows the path on the node's feature, 1 when it did before the last split on it, 0 else.
+        state = follows.astype(np.int64) + follows[t.before]
+        state += 3 * np.arange(len(state))[:, None]
+        unknown = t.share[:, None] * (1 - p)  # [N, P]
+        known = unknown + p
+        gain = weights * (1 - t.share[:, None]) / known
+        loss = -weights / (1 - p)
+        # How each node changes its feature's factor q_j, and what it changes in that feature's value.
+        factors = np.stack([unknown / unknown[t.before], unknown / known[t.before], known / known[t.before]], axis=1)
+        changes = np.stack([np.zeros_like(gain), loss - gain[t.before], gain - gain[t.before]], axis=1)
+        below = factors.reshape(-1, len(p)).take(state, axis=0)  # [N, R, P]
+        for start, end in zip(t.levels[1:-1], t.levels[2:]):
+            below[start:end] *= below[t.parent[start:end]]
+        # From products along each path to sums over the leaves under each node.
+        below *= t.value[:, None, None]
+        for start, end in zip(t.levels[-2:0:-1], t.levels[:1:-1]):
+            middle = (start + end) // 2
+            below[t.parent[start:middle]] += below[start:middle] + below[middle:end]
+        contributions = np.einsum("nrp,nrp->nr", below, changes.reshape(-1, len(p)).take(state, axis=0))
+        nodes = np.arange(len(t.feature))
+        member = np.zeros((n_features, len(nodes)))
+        member[t.feature, nodes] = 1.0
+        phi += member @ contributions
+    return phi.T / len(trees)
 
 
 def forest_paths(spark: SparkSession, model, path: str) -> tuple[list[TreePaths], float]:
@@ -144,9 +141,9 @@ def forest_paths(spark: SparkSession, model, path: str) -> tuple[list[TreePaths]
         F.get(F.col("nodeData.split.leftCategoriesOrThreshold"), 0).alias("threshold"),
     )
     # The fitted model already lives on the driver; its node table is bounded
-    # by trees x 2^depth.
+    # by trees x twice the training rows.
     pdf = nodes.toPandas()
-    trees = [_tree_paths(g) for _, g in pdf.sort_values(["tree", "id"]).groupby("tree", sort=True)]
+    trees = [_tree_paths(g, model.numFeatures) for _, g in pdf.groupby("tree", sort=True)]
     base = float(np.mean([t.expected for t in trees]))
     return trees, base
 
@@ -169,9 +166,9 @@ def shap_values(
     matrix: DataFrame,
     period: str,
     model_dir: str,
-    batch_rows: int = 256,
+    batch_rows: int = 64,
 ) -> DataFrame:
-    """Per slot, target and feature: contribution, base value and the unrounded forecast."""
+    """Per slot, target and feature: contribution, base value and the model's own unrounded forecast."""
     ship_package()
     def load(item):
         target, model = item
@@ -183,11 +180,11 @@ def shap_values(
     with ThreadPoolExecutor(max_workers=max(1, len(models))) as pool:
         explained = dict(pool.map(load, models.items()))
     shared = spark.sparkContext.broadcast(explained)
-    rows = matrix.filter((F.col("period") == period) & F.col("target").isin(*models.keys())).select(
-        "slot", "target", "features"
-    )
-    # Rows are few (one per slot and target) but each costs trees x leaves x
-    # depth^2: spread them over every core.
+    wanted = matrix.filter(F.col("period") == period).withColumn(FEATURES, array_to_vector("features"))
+    forecasts = [model.transform(wanted.filter(F.col("target") == target)) for target, model in models.items()]
+    rows = reduce(DataFrame.unionByName, [f.select("slot", "target", "features", "prediction") for f in forecasts])
+    # Rows are few (one per slot and target) but each costs trees x nodes:
+    # spread them over every core.
     rows = rows.repartition(spark.sparkContext.defaultParallelism, "slot", "target")
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -199,7 +196,6 @@ def shap_values(
                     chunk = part.iloc[start : start + batch_rows]
                     x = np.vstack(chunk["features"].to_numpy()).astype(float)
                     phi = tree_shap(trees, x, len(names))
-                    total = base + phi.sum(axis=1)
                     n = len(chunk)
                     yield pd.DataFrame(
                         {
@@ -208,7 +204,7 @@ def shap_values(
                             "feature": np.tile(np.array(names, dtype=object), n),
                             "contribution": phi.reshape(-1),
                             "base_value": base,
-                            "forecast": np.repeat(total, len(names)),
+                            "forecast": np.repeat(chunk["prediction"].to_numpy(), len(names)),
                         }
                     )
 

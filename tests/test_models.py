@@ -11,7 +11,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from cdrlens.config import Params
-from cdrlens.operators import anomalies, explain, forecasting
+from cdrlens.operators import anomalies, explain, forecasting, series
 
 
 def _brute_force_shap(nodes: pd.DataFrame, x: np.ndarray, n_features: int) -> np.ndarray:
@@ -65,6 +65,22 @@ def test_tree_shap_matches_brute_force_and_adds_up(spark, scratch):
     np.testing.assert_allclose(base + fast.sum(axis=1), preds, rtol=1e-6)
 
 
+def test_fully_grown_trees_add_up_to_the_models_own_forecasts(spark, scratch):
+    rng = np.random.default_rng(4)
+    n = len(series.feature_names("revenue"))
+    rows = [
+        (dt.datetime(2026, 7, 1) + dt.timedelta(minutes=30 * i), "revenue", "calibration", rng.normal(size=n).tolist(), float(rng.normal()))
+        for i in range(300)
+    ]
+    matrix = spark.createDataFrame(rows, "slot timestamp, target string, period string, features array<double>, label double")
+    models = forecasting.fit_forests(matrix, Params(forest_trees=3, forest_depth=30), ["revenue"])
+    assert max(t.depth for t in models["revenue"].trees) > 8
+    shap = explain.shap_values(spark, models, matrix, "calibration", scratch)
+    sums = shap.groupBy("slot").agg((F.sum("contribution") + F.first("base_value")).alias("sum"), F.first("forecast").alias("forecast")).toPandas()
+    assert len(sums) == 300
+    np.testing.assert_allclose(sums["sum"], sums["forecast"], rtol=1e-6, atol=1e-9)
+
+
 def test_unused_feature_gets_zero(spark, scratch):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(200, 3))
@@ -74,7 +90,7 @@ def test_unused_feature_gets_zero(spark, scratch):
         df.select(array_to_vector("features").alias("fv"), "label")
     )
     trees, _ = explain.forest_paths(spark, model, f"{scratch}/forest")
-    used = {int(f) for t in trees for f, real in zip(t.feature.ravel(), t.real.ravel()) if real}
+    used = {int(f) for t in trees for f in t.feature[1:]}
     phi = explain.tree_shap(trees, x[:20], 3)
     for f in range(3):
         if f not in used:
