@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdrlens.llm.components import connected_components, keep
+from cdrlens.llm.components import connected_components, keep, kept_for_now
 from cdrlens.llm.text_arrays import (
     RunHasher,
     blank_table,
@@ -329,23 +329,21 @@ class Corpus:
         """``cell, lead, name`` of every cell with two sets or more; ``lead`` is one of them."""
         placed = self._docs.select("text").mapInArrow(_cell_batches(self._words, self._percent), "cell long, name long")
         placed = placed.repartition("cell").sortWithinPartitions("cell", "name")
-        return keep(placed.mapInArrow(_shared_cells, "cell long, lead long, name long"))
+        return placed.mapInArrow(_shared_cells, "cell long, lead long, name long")
 
     def shingles(self, names: DataFrame, kind: type = np.uint64) -> DataFrame:
         """``name, shingles`` of the given sets, as numbers of ``kind``. The ids are written first, so Spark knows their size
         and broadcasts them if they are few; then no text is shuffled."""
         wanted = keep(names.distinct().join(self.unique, "name").select("name", F.col("first").alias("doc_id")))
-        sets = self._docs.join(wanted, "doc_id").select("name", "text").mapInArrow(_set_batches(self._words, kind), "name long, shingles binary")
-        return keep(sets)
+        return self._docs.join(wanted, "doc_id").select("name", "text").mapInArrow(_set_batches(self._words, kind), "name long, shingles binary")
 
     def verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs ``a, b`` whose shingle sets are similar enough."""
-        pairs = keep(pairs.select("a", "b"))
-        sets = self.shingles(pairs.select(F.explode(F.array("a", "b")).alias("name")))
-        right = sets.select(F.col("name").alias("b"), F.col("shingles").alias("right"))
-        left = sets.select(F.col("name").alias("a"), F.col("shingles").alias("left"))
-        both = pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right")
-        return both.mapInArrow(_compare(self._percent), "a long, b long")
+        """The pairs ``a, b`` of a kept table whose shingle sets are similar enough."""
+        with kept_for_now(self.shingles(pairs.select(F.explode(F.array("a", "b")).alias("name")))) as sets:
+            right = sets.select(F.col("name").alias("b"), F.col("shingles").alias("right"))
+            left = sets.select(F.col("name").alias("a"), F.col("shingles").alias("left"))
+            both = pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right")
+            return keep(both.mapInArrow(_compare(self._percent), "a long, b long"))
 
     def lead_links(self, members: DataFrame) -> DataFrame:
         """Links between each cell's lead and its other members."""
@@ -356,7 +354,7 @@ class Corpus:
         left = self.unique.select(F.col("name").alias("a"), F.col("point").alias("left"))
         pointed = pairs.join(right, "b").join(left, "a").select("a", "b", "common", "left", "right")
         judged = keep(pointed.mapInArrow(_judge_pairs(self._percent), "a long, b long, sure boolean"))
-        return keep(judged.where("sure").select("a", "b").union(self.verified(judged.where("not sure"))))
+        return judged.where("sure").select("a", "b").union(self.verified(judged.where("not sure").select("a", "b")))
 
     def open_links(self, members: DataFrame, roots: DataFrame) -> DataFrame:
         """Links among the cell members that ``roots`` does not connect yet."""
@@ -380,9 +378,10 @@ class Corpus:
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "name", "root")
         )
-        pointed = dealt.join(self.shingles(dealt.select("name"), np.uint32), "name")
-        found = pointed.groupBy("cell", "i", "j").applyInArrow(_search_cells(self._percent), "a long, b long")
-        return self.verified(near.union(found).distinct())
+        with kept_for_now(self.shingles(dealt.select("name"), np.uint32)) as sets:
+            found = dealt.join(sets, "name").groupBy("cell", "i", "j").applyInArrow(_search_cells(self._percent), "a long, b long")
+            pairs = keep(near.union(found).distinct())
+        return self.verified(pairs)
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -394,9 +393,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     one shingle. Null and blank texts have no shingles and no links. Ids must be unique.
     """
     corpus = Corpus(docs.select(F.col("doc_id").cast("long"), "text"), words, percent)
-    members = corpus.members()
-    links = corpus.lead_links(members)
-    more = keep(corpus.open_links(members, connected_components(links)))
+    with kept_for_now(corpus.members()) as members:
+        links = corpus.lead_links(members)
+        more = corpus.open_links(members, connected_components(links))
     roots = connected_components(links.union(more))
     placed = corpus.unique.join(roots, corpus.unique["name"] == roots["node"], "left").select("name", "first", F.coalesce("root", "name").alias("root"))
     smallest = placed.groupBy("root").agg(F.min("first").alias("smallest"))
