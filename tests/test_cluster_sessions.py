@@ -9,6 +9,7 @@ NAMES = [
     "alert_upsert_run",
     "blocked_by_day",
     "blocked_subscribers",
+    "classify_events",
 ]
 
 
