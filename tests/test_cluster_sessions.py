@@ -10,6 +10,7 @@ NAMES = [
     "blocked_by_day",
     "blocked_subscribers",
     "classify_events",
+    "clean_records",
 ]
 
 
