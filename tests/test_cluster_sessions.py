@@ -11,6 +11,7 @@ NAMES = [
     "blocked_subscribers",
     "classify_events",
     "clean_records",
+    "compare_feature_sets",
 ]
 
 
