@@ -12,6 +12,7 @@ NAMES = [
     "classify_events",
     "clean_records",
     "compare_feature_sets",
+    "csv_result_roundtrip",
 ]
 
 
