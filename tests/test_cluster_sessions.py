@@ -10,6 +10,7 @@ NAMES = [
     "blocked_by_day",
     "blocked_subscribers",
     "cause_concentration",
+    "classify_causes",
     "classify_events",
     "clean_records",
     "compare_feature_sets",
