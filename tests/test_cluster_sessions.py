@@ -15,6 +15,7 @@ NAMES = [
     "clean_records",
     "compare_feature_sets",
     "csv_result_roundtrip",
+    "daily_kpis",
     "describe_errors",
 ]
 
