@@ -18,6 +18,7 @@ NAMES = [
     "daily_kpis",
     "daily_reach_approx",
     "describe_errors",
+    "drop_detection",
 ]
 
 
