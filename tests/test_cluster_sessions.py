@@ -17,6 +17,7 @@ NAMES = [
     "csv_result_roundtrip",
     "daily_kpis",
     "daily_reach_approx",
+    "dedupe_records",
     "describe_errors",
     "drop_detection",
 ]
