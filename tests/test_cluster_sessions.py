@@ -20,6 +20,7 @@ NAMES = [
     "dedupe_records",
     "describe_errors",
     "drop_detection",
+    "event_profile",
 ]
 
 
