@@ -22,6 +22,7 @@ NAMES = [
     "drop_detection",
     "dual_signal_alerts",
     "event_profile",
+    "expanding_folds",
 ]
 
 
