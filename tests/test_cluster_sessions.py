@@ -23,6 +23,7 @@ NAMES = [
     "dual_signal_alerts",
     "event_profile",
     "expanding_folds",
+    "export_documents",
 ]
 
 
