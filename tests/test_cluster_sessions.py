@@ -24,6 +24,7 @@ NAMES = [
     "event_profile",
     "expanding_folds",
     "export_documents",
+    "failed_purchase_outcomes",
 ]
 
 
