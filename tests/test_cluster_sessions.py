@@ -25,6 +25,7 @@ NAMES = [
     "expanding_folds",
     "export_documents",
     "failed_purchase_outcomes",
+    "feature_matrix",
 ]
 
 
