@@ -7,6 +7,7 @@ from cdrlens.sources.tables import TableSet
 
 NAMES = [
     "alert_upsert_run",
+    "backtest",
     "blocked_by_day",
     "blocked_subscribers",
     "cause_concentration",
