@@ -8,6 +8,7 @@ from cdrlens.sources.tables import TableSet
 NAMES = [
     "alert_upsert_run",
     "backtest",
+    "backtest_summary",
     "blocked_by_day",
     "blocked_subscribers",
     "cause_concentration",
