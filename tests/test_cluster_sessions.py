@@ -9,6 +9,7 @@ NAMES = [
     "alert_upsert_run",
     "backtest",
     "backtest_summary",
+    "blind_test_run",
     "blocked_by_day",
     "blocked_subscribers",
     "cause_concentration",
