@@ -17,6 +17,7 @@ NAMES = [
     "classify_events",
     "clean_records",
     "compare_feature_sets",
+    "compare_models",
     "csv_result_roundtrip",
     "daily_kpis",
     "daily_reach_approx",
