@@ -1,6 +1,7 @@
 """Offer scores on several offers, forecast alignment, model studies and published forecasts."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -95,6 +96,18 @@ def test_backtest_folds_follow_each_other(spark, derived):
     np.testing.assert_allclose(summary["mae_std"], got.groupby("model")["mae"].std().loc[summary.index])
 
 
+def test_backtest_scores_read_stored_forecasts(spark):
+    """Scoring neither forecasts again nor keeps models in its plan, whose size the driver has to hold."""
+    rows = [(START + dt.timedelta(minutes=30 * k), float(k % 48), k % 48, 0.5) for k in range(48 * 4)]
+    slots = spark.createDataFrame(rows, "slot timestamp, revenue double, transactions long, failure_rate double")
+    slots = slots.select("*", *[F.lit(1).alias(name) for name in series.CALENDAR_FEATURES])
+    split = series.lag_features(slots).withColumn("period", F.lit(C.CALIBRATION))
+    tables = SimpleNamespace(params=SMALL, slot_series=slots, split=split, matrix=series.feature_matrix(split))
+    scores = backtesting.revenue_backtest(spark, tables)
+    plan = scores._jdf.queryExecution().optimizedPlan().toString()
+    assert "UDF" not in plan and "FlatMapGroups" not in plan
+
+
 def stored_alerts(spark):
     return serving.read_published(spark, table_path(spark, "serve_alerts"))
 
