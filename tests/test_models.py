@@ -185,3 +185,22 @@ def test_holt_winters_takes_the_least_squared_error_parameters():
     errors = {(a, b, c): _scalar_holt_winters(y, season * 6, season, a, b, c) for a in grid for b in grid for c in grid}
     best = min(errors, key=errors.get)
     assert chosen == best and abs(sse - errors[best]) < 1e-6 * max(1.0, errors[best])
+
+
+def test_fits_read_few_partitions(spark):
+    class Rows:
+        """Stands in for an estimator and hands back the rows it is fitted on."""
+
+        def fit(self, rows):
+            return rows
+
+    def fitted(n):
+        matrix = spark.range(0, n, 1, 50).select(
+            F.lit("revenue").alias("target"), F.lit("calibration").alias("period"),
+            F.array(F.col("id").cast("double")).alias("features"), F.col("id").cast("double").alias("label"),
+        )
+        return forecasting.fit_per_target(matrix, Rows, ["revenue"])["revenue"]
+
+    few, many = fitted(500), fitted(50_000)
+    assert few.rdd.getNumPartitions() == 1 and few.count() == 500
+    assert many.rdd.getNumPartitions() == 3 and many.agg(F.sum("label")).first()[0] == sum(range(50_000))
